@@ -111,3 +111,26 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
         for n in ("encounters", "encounter_dx", "medication_orders", "lab_results")
     }
     return claims.reject_counts(tables)
+
+
+def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw claims tables (as text) -> quarantined rejects, labels, and counts per label.
+
+    Rejected rows are written with their reason and never stop the job; labels and
+    counts replace any earlier output in ``out_dir``. Returns the written labels.
+    """
+    from cohortspark.session import scratch_folder
+    from cohortspark.sources.tables import read_claims_as_text
+
+    folder = out_dir or scratch_folder(spark, "cohort-labels")
+    raw = read_claims_as_text(spark, data_dir)
+    claims.rejected_rows(raw).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    events = (
+        claims.load_diagnoses(raw["encounters"], raw["encounter_dx"]),
+        claims.load_labs(raw["lab_results"]),
+        claims.load_medications(raw["medication_orders"]),
+    )
+    cohort.phenotype_labels(cohort.patient_flags(*events)).write.mode("overwrite").parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels")
+    cohort.label_counts(labels).write.mode("overwrite").parquet(f"{folder}/label_counts")
+    return labels

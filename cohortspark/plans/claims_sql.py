@@ -164,3 +164,10 @@ SELECT source, reason, CAST(count(*) AS BIGINT) AS rows FROM (
   SELECT 'medication_orders', reason FROM med UNION ALL
   SELECT 'lab_results', reason FROM lab) t
 WHERE reason IS NOT NULL GROUP BY source, reason"""
+
+COHORT_LABELING_JOB_SQL = PHENOTYPE_LABELS_SQL
+
+STREAMING_EVENT_INGEST_SQL = f"""WITH {LOADED_EVENTS_SQL}
+SELECT 'dx' AS kind, patient_id, ts, code AS name, CAST(NULL AS DOUBLE) AS value FROM diagnoses
+UNION ALL SELECT 'lab', patient_id, ts, test_name, value FROM labs
+UNION ALL SELECT 'med', patient_id, ts, medicine, CAST(NULL AS DOUBLE) FROM medications"""

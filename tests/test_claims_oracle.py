@@ -31,3 +31,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), duckdb_over(data_dir), sql)
+
+
+def test_labeling_job_and_stream_match_sql(spark, data_root):
+    from cohortspark.plans import streams
+
+    data_dir = os.path.join(data_root, "odd")
+    con = duckdb_over(data_dir)
+    assert_same_rows(claims.cohort_labeling_job(spark, data_dir), con, claims_sql.COHORT_LABELING_JOB_SQL)
+    assert_same_rows(streams.streaming_event_ingest(spark, data_dir), con, claims_sql.STREAMING_EVENT_INGEST_SQL)
