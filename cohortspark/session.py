@@ -81,3 +81,32 @@ def require_rows(df: DataFrame, what: str) -> None:
     """Raise ValueError if ``df`` has no row (used to reject unknown parameters)."""
     if df.limit(1).count() == 0:
         raise ValueError(what)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark application).
+
+    Operators that run NumPy code on executors call this; the zipped package is
+    distributed by Spark like ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="cohortspark-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
