@@ -17,11 +17,9 @@ from cohortspark.functions.parsing import event_time, us_number
 
 
 def _unique_encounters(encounters: DataFrame) -> DataFrame:
-    # Rows sharing an Encounter_ID are identical copies: keep one per id. The
-    # aggregation hash-partitions on Encounter_ID, which the join below reuses.
-    return encounters.select("Encounter_ID", "Member_ID", "Encounter_DateTime").dropDuplicates(
-        ["Encounter_ID"]
-    )
+    # Rows sharing an Encounter_ID are identical copies, so a plain distinct keeps
+    # one per id; unlike keeping the first row per id it stays a hash aggregate.
+    return encounters.select("Encounter_ID", "Member_ID", "Encounter_DateTime").distinct()
 
 
 def _diagnosis_candidates(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
