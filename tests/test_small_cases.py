@@ -150,15 +150,21 @@ def test_minhash_pairs_meet_error_bounds(spark):
     assert high and sum(k in got for k in high) >= 0.9 * len(high)
 
 
-def test_top_k_all_patients_equals_brute_force(spark):
-    rows, sets = random_sets(spark, 30, 10, 3)
+@pytest.mark.parametrize("n,vocab,k", [(30, 10, 10), (90, 8, 3)])
+def test_top_k_all_patients_equals_brute_force(spark, n, vocab, k):
+    rows, sets = random_sets(spark, n, vocab, 3)
     truth = brute(rows)
     got = {}
-    for r in SIM.top_k_all_patients(sets, k=10).collect():
-        got.setdefault(r["subject_id"], []).append((r["rank"], r["other_id"]))
+    for r in SIM._top_k_cascade(sets, k=k).collect():
+        got.setdefault(r["subject_id"], []).append((r["rank"], r["other_id"], r["similarity"]))
     for s, _, _ in rows:
         cands = sorted(((truth[tuple(sorted((s, o)))], o) for o, _, _ in rows if o != s), key=lambda x: (-x[0], x[1]))
-        assert [o for _, o in sorted(got[s])] == [o for _, o in cands[:10]]
+        mine = sorted(got[s])
+        assert [o for _, o, _ in mine] == [o for _, o in cands[:k]]
+        assert [r for r, _, _ in mine] == list(range(1, k + 1))
+        assert all(sim == pytest.approx(truth[tuple(sorted((s, o)))]) for _, o, sim in mine)
+    both = sorted(tuple(r) for r in SIM._top_k_from_all_pairs(sets, k).collect())
+    assert both == sorted(tuple(r) for r in SIM._top_k_cascade(sets, k).collect())
 
 
 def test_power_iteration_separates_cliques(spark):
