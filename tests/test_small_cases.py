@@ -8,7 +8,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortspark.functions.parsing import event_time, icd9_category, us_number
 from cohortspark.operators import cohort, graph as G, random_walk as RW, sequences as SEQ, similarity as SIM
