@@ -89,24 +89,29 @@ _SHIPPED: set = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark application).
 
-    Operators that run NumPy code on executors call this; the zipped package is
-    distributed by Spark like ``--py-files``.
+    Operators that run NumPy code on executors call this. The package is zipped in
+    memory, written to the shared folder and added like ``--py-files``.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="cohortspark-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for folder, _, files in os.walk(root):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(path)
+    target = f"{scratch_folder(spark, 'package')}/cohortspark.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
