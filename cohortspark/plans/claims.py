@@ -104,13 +104,18 @@ def cohort_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.label_counts(phenotype_labels(spark, data_dir))
 
 
-def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw claims rows counted per source table and first applying reason."""
+def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every rejected raw claims row with its reason; count them per source and reason."""
+    from cohortspark.session import scratch_folder
+
+    folder = out_dir or scratch_folder(spark, "quarantine")
     tables = {
         n: read_table(spark, data_dir, n)
         for n in ("encounters", "encounter_dx", "medication_orders", "lab_results")
     }
-    return claims.reject_counts(tables)
+    claims.rejected_rows(tables).write.mode("overwrite").partitionBy("source").parquet(f"{folder}/rows")
+    written = spark.read.parquet(f"{folder}/rows")
+    return written.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
