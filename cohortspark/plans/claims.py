@@ -139,3 +139,8 @@ def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None
     labels = spark.read.parquet(f"{folder}/labels")
     cohort.label_counts(labels).write.mode("overwrite").parquet(f"{folder}/label_counts")
     return labels
+
+
+def case_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many type-2 cases qualify by each drug path (a, b, c)."""
+    return cohort.case_path_counts(case_cohort(spark, data_dir))

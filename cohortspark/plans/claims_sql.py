@@ -171,3 +171,8 @@ STREAMING_EVENT_INGEST_SQL = f"""WITH {LOADED_EVENTS_SQL}
 SELECT 'dx' AS kind, patient_id, ts, code AS name, CAST(NULL AS DOUBLE) AS value FROM diagnoses
 UNION ALL SELECT 'lab', patient_id, ts, test_name, value FROM labs
 UNION ALL SELECT 'med', patient_id, ts, medicine, CAST(NULL AS DOUBLE) FROM medications"""
+
+CASE_PATH_COUNTS_SQL = f"""WITH {FLAGS_SQL}
+SELECT p.path, CAST(count(c.patient_id) AS BIGINT) AS patients
+FROM (VALUES ('a'), ('b'), ('c')) p(path) LEFT JOIN cases c ON c.path = p.path
+GROUP BY p.path"""
