@@ -54,6 +54,9 @@ class WordPairEncoder:
         self.find_words = regex.compile(pattern).findall
         self.letters = dict(enumerate(byte_letters()))
         self.longest = max(len(t.removesuffix(self.suffix)) for t in self.vocab) + 1
+        self.reach: dict[str, int] = {}  # length of the longest entry by its first letters
+        for token in self.vocab:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
         self.pairs: dict[int, bool] = {}
         self._forget()
 
@@ -105,7 +108,7 @@ class WordPairEncoder:
         while True:
             if n - at < self.longest and word[at:] + self.suffix in vocab:
                 return [*out, vocab[word[at:] + self.suffix]]
-            for end in range(min(n - 1, at + self.longest), at, -1):
+            for end in range(min(n - 1, at + self.reach.get(word[at : at + 3], 2)), at, -1):
                 if word[at:end] in vocab:
                     out.append(vocab[word[at:end]])
                     at = end

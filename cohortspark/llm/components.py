@@ -25,23 +25,23 @@ def local_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (u, v); component is its smallest node.
+    """(node, component) for every node of ``links`` (u, v); component is one of its nodes.
 
-    In each step a node takes the smallest label among itself and its neighbours, and then
-    the label of that label, so paths shorten by halves. Each step is written to the shared
-    checkpoint folder. An empty table of links gives an empty result.
+    In each round every node joins its smallest neighbour, and the links between what they joined
+    make the next, smaller graph. Node ids should be hashes: on these a round leaves a fixed share
+    of the nodes at most. Rounds are written to the shared checkpoint folder. An empty table of
+    links gives an empty result.
     """
-    both = links.where("u <> v")
-    both = cut_lineage(both.union(both.select("v", "u")).distinct())
-    labels = cut_lineage(both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low"))
-                         .select("node", F.least("node", "low").alias("component")))
-    while True:
-        near = (both.join(labels, both.v == labels.node).groupBy(F.col("u").alias("node"))
-                .agg(F.min("component").alias("near")))
-        step = labels.join(near, "node").select("node", F.least("component", "near").alias("to"), "component")
-        root = labels.select(F.col("node").alias("to"), F.col("component").alias("root"))
-        step = cut_lineage(step.join(root, "to").select(
-            "node", F.least("to", "root").alias("component"), (F.least("to", "root") < F.col("component")).alias("moved")))
-        labels = step.select("node", "component")
-        if not step.where("moved").limit(1).count():
-            return labels
+    rounds, links = [], cut_lineage(links.select("u", "v").where("u <> v").distinct())
+    while not rounds or links.limit(1).count():
+        low = (links.union(links.select("v", "u")).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("low"))
+               .select("node", F.least("node", "low").alias("to")))
+        rounds.append(cut_lineage(low))
+        left, right = (rounds[-1].select(F.col("node").alias(end), F.col("to").alias(f"{end}_to")) for end in "uv")
+        links = cut_lineage(links.join(left, "u").join(right, "v").where("u_to <> v_to").select(
+            F.least("u_to", "v_to").alias("u"), F.greatest("u_to", "v_to").alias("v")).distinct())
+    found = rounds.pop()
+    for earlier in reversed(rounds):
+        found = earlier.join(found.select(F.col("node").alias("to"), F.col("to").alias("root")), "to", "left").select(
+            "node", F.coalesce("root", "to").alias("to"))
+    return cut_lineage(found.withColumnRenamed("to", "component"))

@@ -28,7 +28,7 @@ from cohortspark.llm.hashing import mix, set_key, shingle_sets
 from cohortspark.session import cut_lineage, num_partitions, ship_package
 
 FLUSH = 1 << 21  # shingles or signatures held before they are sent
-BLOCK_SHINGLES, BLOCK_SETS = 400_000, 2048  # weight of one side of an exact comparison
+BLOCK_SHINGLES, BLOCK_SETS = 250_000, 1024  # weight of one side of an exact comparison
 CELLS = 4
 
 Batches = Iterator[pa.RecordBatch]
@@ -169,8 +169,8 @@ def _supported(texts: DataFrame, parts: int) -> DataFrame:
             total = np.bincount(where, np.concatenate([np.frombuffer(x[1], np.uint32) for x in got]), len(keys))
             yield pa.record_batch({"key": keys, "shared": total.astype(np.int64)})
 
-    sent = texts.mapInArrow(send, "part int, keys binary, counts binary, values binary").repartition(parts, "part")
-    counted = sent.mapInArrow(count, "part int, keys binary, counts binary").repartition(parts, "part")
+    sent = texts.mapInArrow(send, "part int, keys binary, counts binary, values binary").repartitionById(parts, "part")
+    counted = sent.mapInArrow(count, "part int, keys binary, counts binary").repartitionById(parts, "part")
     return counted.mapInArrow(add, "key long, shared long")
 
 
@@ -263,7 +263,7 @@ def _signature_links(sets: DataFrame, percent: int) -> DataFrame:
         yield pa.record_batch({"u": names[label[far]], "v": names[far]})
 
     sent = sets.select("key", "members").mapInArrow(send, "part int, nodes binary, marks binary")
-    return sent.repartition(parts, "part").mapInArrow(chain, "u long, v long").distinct()
+    return sent.repartitionById(parts, "part").mapInArrow(chain, "u long, v long").distinct()
 
 
 def _verified(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
