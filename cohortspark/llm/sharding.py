@@ -49,9 +49,9 @@ def smallest_capacity(cells: Column, shards: int) -> Column:
 
 
 def _cuts(cells: Column, shards: int) -> Column:
-    """The first cells of shards 1, 2, ...: near even, none over ``capacity``.
+    """The first cells of shards 1, 2, ...: near even, none over the column ``capacity``.
 
-    ``last`` holds, for j = 1, 2, ..., the cell left of the longest tail that fits into j shards. A
+    The column ``last`` holds, for j = 1, 2, ..., the cell left of the longest tail that fits into j shards. A
     shard may close early only where the rest still fits into the shards that are left.
     """
     capacity = F.col("capacity")
@@ -90,7 +90,8 @@ def shard_by_size(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", tex
                      F.sum("n").alias("n")).where("n > 0"))
     plan = cut_lineage(plan.withColumn("capacity", smallest_capacity(F.col("cells"), shards)))
     plan = plan.withColumn("last", _greedy(F.reverse("cells"), F.col("capacity"))["closed"])
-    plan = cut_lineage(plan.select(F.explode("cells").alias("own"), _cuts(F.col("cells"), shards).alias("cuts"), F.ceil(F.col("n") * 4 / CELLS).alias("share")))
+    plan = cut_lineage(plan.select("cells", _cuts(F.col("cells"), shards).alias("cuts"), F.ceil(F.col("n") * 4 / CELLS).alias("share")))
+    plan = plan.select(F.explode("cells").alias("own"), "cuts", "share")
     # a cell with many rows, such as copies of one text, is numbered in several parts; there are at most 1.25 * CELLS parts
     cells = plan.select("own.cell", F.size(F.filter("cuts", lambda c: c <= F.col("own.cell"))).alias("shard"),
                         F.ceil(F.col("own.n") / F.col("share")).alias("parts"))
