@@ -256,14 +256,30 @@ def _signature_links(sets: DataFrame, percent: int) -> DataFrame:
         nodes = np.concatenate([np.frombuffer(x[0], np.int64) for x in got])
         marks = np.concatenate([np.frombuffer(x[1], np.uint64) for x in got])
         order = np.argsort(marks)
-        names, place = np.unique(nodes[order], return_inverse=True)
-        same = np.flatnonzero(marks[order][1:] == marks[order][:-1])
-        label = local_labels(place[same], place[same + 1], len(names))
-        far = np.flatnonzero(label != np.arange(len(names)))
-        yield pa.record_batch({"u": names[label[far]], "v": names[far]})
+        nodes, marks = nodes[order], marks[order]
+        same = np.flatnonzero(marks[1:] == marks[:-1])
+        u, v = _forest(nodes[same], nodes[same + 1])
+        rows = [(p, u[own].tobytes(), v[own].tobytes()) for p, own in _split(v.view(np.uint64) % np.uint64(parts), parts)]
+        yield _rows(rows, part=pa.int32(), u=pa.binary(), v=pa.binary())
+
+    def gather(batches: Batches) -> Batches:
+        """A set is chained in every task that one of its signatures went to; here these links meet."""
+        got = [x for b in batches for x in zip(b.column("u").to_pylist(), b.column("v").to_pylist())]
+        if got:
+            u, v = _forest(*(np.concatenate([np.frombuffer(x[k], np.int64) for x in got]) for k in (0, 1)))
+            yield pa.record_batch({"u": u, "v": v})
 
     sent = sets.select("key", "members").mapInArrow(send, "part int, nodes binary, marks binary")
-    return sent.repartitionById(parts, "part").mapInArrow(chain, "u long, v long").distinct()
+    chained = sent.repartitionById(parts, "part").mapInArrow(chain, "part int, u binary, v binary")
+    return chained.repartitionById(parts, "part").mapInArrow(gather, "u long, v long")
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (head, node) that connect what the links (a[i], b[i]) connect, one for each node but the heads."""
+    names, place = np.unique(np.concatenate((a, b)), return_inverse=True)
+    label = local_labels(place[: len(a)], place[len(a) :], len(names))
+    far = np.flatnonzero(label != np.arange(len(names)))
+    return names[label[far]], names[far]
 
 
 def _verified(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
