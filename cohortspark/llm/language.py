@@ -74,8 +74,8 @@ class WordScorer:
     def score(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
             return known
-        edged = f"<{word}>"
-        for size in range(min(LONGEST, len(edged)), 0, -1):
+        for size in range(min(LONGEST, len(word) + 2), 0, -1):
+            edged = f"<{word}>" if size > 1 else word  # an edge alone tells nothing
             found = [self.grams[g] for at in range(len(edged) - size + 1) if (g := edged[at : at + size]) in self.grams]
             if found:
                 return np.mean(found, axis=0)
