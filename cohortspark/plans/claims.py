@@ -113,8 +113,9 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
         n: read_table(spark, data_dir, n)
         for n in ("encounters", "encounter_dx", "medication_orders", "lab_results")
     }
-    claims.rejected_rows(tables).write.mode("overwrite").partitionBy("source").parquet(f"{folder}/rows")
-    written = spark.read.parquet(f"{folder}/rows")
+    rejected = claims.rejected_rows(tables)
+    rejected.write.mode("overwrite").partitionBy("source").parquet(f"{folder}/rows")
+    written = spark.read.schema(rejected.schema).parquet(f"{folder}/rows")  # there may be no file at all
     return written.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

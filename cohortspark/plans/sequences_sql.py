@@ -58,5 +58,5 @@ FROM b"""
 LOAD_ADMISSION_TABLES_SQL = """
 SELECT d.SUBJECT_ID, d.HADM_ID, d.SEQ_NUM, CAST(d.ICD9_CODE AS VARCHAR) AS ICD9_CODE, a.ADMITTIME, m.MORTALITY
 FROM (SELECT * FROM diagnoses_icd WHERE split = 'train') d
-LEFT JOIN (SELECT DISTINCT HADM_ID, ADMITTIME FROM admissions WHERE split = 'train') a ON a.HADM_ID = d.HADM_ID
-LEFT JOIN (SELECT SUBJECT_ID, MORTALITY FROM mortality WHERE split = 'train') m ON m.SUBJECT_ID = d.SUBJECT_ID"""
+LEFT JOIN (SELECT DISTINCT HADM_ID, ADMITTIME FROM admissions) a ON a.HADM_ID = d.HADM_ID
+LEFT JOIN (SELECT DISTINCT SUBJECT_ID, MORTALITY FROM mortality) m ON m.SUBJECT_ID = d.SUBJECT_ID"""

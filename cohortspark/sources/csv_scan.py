@@ -27,7 +27,7 @@ def csv_table_scan(spark: SparkSession, path: str, name: str | None = None) -> D
     """Read a headed CSV export as text columns, drop malformed lines, register a temp view."""
     header = spark.read.option("header", True).csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header)
-    rows = spark.read.schema(schema).options(header=True, mode="DROPMALFORMED").csv(path)
+    rows = spark.read.schema(schema).options(header=True, mode="DROPMALFORMED", escape='"').csv(path)
     table = cut_lineage(rows.select(*[F.col(f"`{c}`") for c in header]))
     table.createOrReplaceTempView(name or view_name_for(path))
     return table

@@ -57,16 +57,16 @@ def load_admission_tables(
     """One split's diagnosis rows with the stay's admission time and the patient's label.
 
     Codes stay text (leading zeros matter); a missing stay or label gives null.
+    Stays and labels are matched by id alone, whatever split they are marked with.
     """
     dx = diagnoses_icd.where(F.col("split") == split).select(
         "SUBJECT_ID", "HADM_ID", "SEQ_NUM", F.col("ICD9_CODE").cast("string").alias("ICD9_CODE")
     )
     stays = (
-        admissions.where(F.col("split") == split)
-        .select("HADM_ID", "ADMITTIME")
+        admissions.select("HADM_ID", "ADMITTIME")
         .dropDuplicates(["HADM_ID"])
     )
-    labels = mortality.where(F.col("split") == split).select("SUBJECT_ID", "MORTALITY")
+    labels = mortality.select("SUBJECT_ID", "MORTALITY").distinct()
     return (
         dx.join(stays, "HADM_ID", "left")
         .join(labels, "SUBJECT_ID", "left")

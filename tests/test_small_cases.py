@@ -207,3 +207,26 @@ def test_export_refuses_incomplete_predictions(spark, tmp_path):
             store.export_predictions(bad, expected, str(tmp_path / "p"))
     ok = store.export_predictions(extra.where("SUBJECT_ID < 3"), expected, str(tmp_path / "p"))
     assert sorted(tuple(r) for r in ok.collect()) == [(1, 0.3), (2, 0.1)]
+
+
+def test_a_light_cluster_keeps_its_centre(spark):
+    from cohortspark.streaming.kmeans import update_centres
+
+    points = spark.createDataFrame([([0.0],)], "pcs array<double>")
+    centres, weights, _ = update_centres(points, np.array([[0.0], [100.0]]), np.array([6e7, 0.5]))
+    assert centres.tolist() == [[0.0], [100.0]] and weights.tolist() == [6e7 + 1, 0.5]
+
+
+def test_very_small_scores_are_ranked_by_score(spark):
+    from cohortspark.operators.random_walk import _ranked
+
+    scores = spark.createDataFrame([(1, 1e-13), (2, 4e-13), (3, 0.0), (4, 4e-13 * (1 + 1e-15))], "subject_id long, score double")
+    assert [r.subject_id for r in _ranked(scores, "score", 4).collect()] == [2, 4, 1, 3]
+
+
+def test_quoted_csv_fields_survive(spark, tmp_path):
+    from cohortspark.sources.csv_scan import csv_table_scan
+
+    (tmp_path / "t.csv").write_text('a,b,c\n1,"x ""y"" z, w",3\n2,"he said ""hi""",4\n5,6\n')
+    rows = csv_table_scan(spark, str(tmp_path / "t.csv")).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", 'x "y" z, w', "3"), ("2", 'he said "hi"', "4")]

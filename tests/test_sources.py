@@ -1,5 +1,7 @@
 """Allow-list files, allow-list filtering, and streaming k-means fed by a real stream."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,6 +47,7 @@ def test_streaming_kmeans_from_a_file_stream(spark, tmp_path):
         chunk = pts[b * 10:(b + 1) * 10]
         pq.write_table(pa.table({"patient_id": [p for p, _ in chunk], "pcs": [v for _, v in chunk]}),
                        str(src / f"batch-{b:03d}.parquet"))
+        os.utime(src / f"batch-{b:03d}.parquet", (1_000_000 + b, 1_000_000 + b))  # a file stream goes by time
     model = StreamingKMeans(spark, str(tmp_path / "live"))
     init = np.array([v for _, v in pts[:3]])
     q = (spark.readStream.schema("patient_id string, pcs array<double>").option("maxFilesPerTrigger", 1)
