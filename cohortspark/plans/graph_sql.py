@@ -1,6 +1,10 @@
 """Reference SQL (DuckDB) for the graph jobs, over the raw inpatient tables."""
 
-from cohortspark.operators.random_walk import ALPHA, RANK_DECIMALS, STEPS
+from cohortspark.operators.random_walk import ALPHA, RANK_DIGITS, STEPS
+
+# Scores are compared by their significant digits
+RANK_KEY = f"""CASE WHEN score = 0 THEN 0 ELSE round(score / pow(10.0, floor(log10(abs(score)))), {RANK_DIGITS - 1})
+    * pow(10.0, floor(log10(abs(score)))) END"""
 
 GRAPH_SQL = """
 ev AS (
@@ -100,11 +104,11 @@ WALK_SQL = f"""{GRAPH_SQL},
 scores AS (
   SELECT v.id, v.kind, coalesce(w.score, 0.0) AS score FROM vertices v LEFT JOIN w{STEPS} w ON v.id = w.id
 ), walk_top AS (
-  SELECT CAST(row_number() OVER (ORDER BY round(score, {RANK_DECIMALS}) DESC, subject_id) AS INTEGER) AS rank,
+  SELECT CAST(row_number() OVER (ORDER BY {RANK_KEY} DESC, subject_id) AS INTEGER) AS rank,
          subject_id, score
   FROM (SELECT p.subject_id, coalesce(s.score, 0.0) AS score FROM patient p LEFT JOIN scores s ON s.id = p.subject_id
         WHERE p.subject_id <> (SELECT sid FROM source)) c
-  ORDER BY round(score, {RANK_DECIMALS}) DESC, subject_id LIMIT 10
+  ORDER BY {RANK_KEY} DESC, subject_id LIMIT 10
 )"""
 
 RANDOM_WALK_SCORES_SQL = f"WITH {WALK_SQL} SELECT id, kind, score FROM scores"
