@@ -85,7 +85,9 @@ def first_exposure_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort.case_cohort(flags(spark, data_dir))
+    """Type-2 cases; labs cannot make or unmake a case, so that table is not read."""
+    enc, dx, meds = (read_table(spark, data_dir, n) for n in ("encounters", "encounter_dx", "medication_orders"))
+    return cohort.case_cohort(cohort.exposure_flags(claims.load_diagnoses(enc, dx), claims.load_medications(meds)))
 
 
 def abnormal_lab_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
         for n in ("encounters", "encounter_dx", "medication_orders", "lab_results")
     }
     rejected = claims.rejected_rows(tables)
-    rejected.write.mode("overwrite").partitionBy("source").parquet(f"{folder}/rows")
+    rejected.write.partitionBy("source").parquet(f"{folder}/rows")
     written = spark.read.schema(rejected.schema).parquet(f"{folder}/rows")  # there may be no file at all
     return written.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -122,23 +124,23 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
 def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw claims tables (as text) -> quarantined rejects, labels, and counts per label.
 
-    Rejected rows are written with their reason and never stop the job; labels and
-    counts replace any earlier output in ``out_dir``. Returns the written labels.
+    Rejected rows are written with their reason and never stop the job; ``out_dir``
+    must hold no earlier output. Returns the written labels.
     """
     from cohortspark.session import scratch_folder
     from cohortspark.sources.tables import read_claims_as_text
 
     folder = out_dir or scratch_folder(spark, "cohort-labels")
     raw = read_claims_as_text(spark, data_dir)
-    claims.rejected_rows(raw).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    claims.rejected_rows(raw).write.parquet(f"{folder}/quarantine")
     events = (
         claims.load_diagnoses(raw["encounters"], raw["encounter_dx"]),
         claims.load_labs(raw["lab_results"]),
         claims.load_medications(raw["medication_orders"]),
     )
-    cohort.phenotype_labels(cohort.patient_flags(*events)).write.mode("overwrite").parquet(f"{folder}/labels")
+    cohort.phenotype_labels(cohort.patient_flags(*events)).write.parquet(f"{folder}/labels")
     labels = spark.read.parquet(f"{folder}/labels")
-    cohort.label_counts(labels).write.mode("overwrite").parquet(f"{folder}/label_counts")
+    cohort.label_counts(labels).write.parquet(f"{folder}/label_counts")
     return labels
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.functions import concepts as C
 from cohortspark.operators import clustering as K
 from cohortspark.operators import cohort
 from cohortspark.operators import features as FE
-from cohortspark.operators.scaling import fit_projection
-from cohortspark.operators.scaling import standardize_features as _standardize
+from cohortspark.operators.scaling import FittedProjection, fit_projection, fit_scaler
 from cohortspark.plans.claims import loaded_events
 from cohortspark.session import scratch_folder
 from cohortspark.streaming.kmeans import streaming_kmeans as _streaming_kmeans
@@ -34,8 +34,10 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(spark, data_dir)
 
 
-def filtered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.filtered_features(_union(spark, data_dir))
+def filtered_features(spark: SparkSession, data_dir: str, codes=C.DEFAULT_CODE_ALLOW, tests=C.DEFAULT_TEST_ALLOW,
+                      drugs=C.DEFAULT_DRUG_ALLOW) -> DataFrame:
+    """Allow-listed features; a list is a sequence of names or a frame from ``load_concept_list``."""
+    return FE.filtered_features(_union(spark, data_dir), codes, tests, drugs)
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +53,44 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vectors(_union(spark, data_dir))
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _standardize(_vectors(_union(spark, data_dir)))[0]
+def standardize_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Z-scores of every member. The vocabulary and the fitted scaler are kept in ``model_dir``, a new folder."""
+    folder = model_dir or scratch_folder(spark, "scaler")
+    features = _union(spark, data_dir).cache()
+    vectors = FE.feature_vectors(features, _kept_vocabulary(features, folder)).cache()
+    scaler = fit_scaler(vectors)
+    scaler.save(spark, f"{folder}/dimensions")
+    return scaler.transform(vectors)
 
 
-def projected(features: DataFrame) -> DataFrame:
-    """(patient_id, pcs) for a feature table: vectors, z-scores, top ten components."""
-    return fit_projection(_vectors(features), k=10)[0]
+def _kept_vocabulary(features: DataFrame, folder: str) -> DataFrame:
+    FE.feature_vocabulary(features).write.parquet(f"{folder}/vocabulary")
+    return features.sparkSession.read.parquet(f"{folder}/vocabulary")
 
 
-def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    return projected(_union(spark, data_dir))
+def projected(features: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """(patient_id, pcs) for a feature table: vectors, z-scores, top ten components.
+
+    The vocabulary, the scaler and the components are kept in ``model_dir``, a new folder, for
+    ``project_features``.
+    """
+    spark = features.sparkSession
+    folder = model_dir or scratch_folder(spark, "projection")
+    features = features.cache()
+    points, fitted = fit_projection(FE.feature_vectors(features, _kept_vocabulary(features, folder)), k=10)
+    fitted.save(spark, f"{folder}/dimensions")
+    return points
+
+
+def project_features(features: DataFrame, model_dir: str) -> DataFrame:
+    """Project members with a kept vocabulary, scaler and components; features unknown to it are left out."""
+    spark = features.sparkSession
+    vectors = FE.feature_vectors(features, spark.read.parquet(f"{model_dir}/vocabulary"))
+    return FittedProjection.load(spark, f"{model_dir}/dimensions").transform(vectors)
+
+
+def pca_project(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return projected(_union(spark, data_dir), model_dir)
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +101,10 @@ def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.gmm_clusters(projected(_union(spark, data_dir)).cache())
 
 
-def streaming_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None = None, initial_centres=None) -> DataFrame:
+    """Cluster members batch by batch; a run with the ``state_dir`` of a stopped one resumes it."""
     points = projected(_union(spark, data_dir))
-    return _streaming_kmeans(points, scratch_folder(spark, "streaming-kmeans"))
+    return _streaming_kmeans(points, state_dir or scratch_folder(spark, "streaming-kmeans"), initial_centres=initial_centres)
 
 
 def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +113,16 @@ def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.cluster_purity(streaming_kmeans(spark, data_dir), labels)
 
 
-def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
-    """(feature_set, algorithm, n, purity) for k-means, mixture and streaming k-means."""
+def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str, codes=C.DEFAULT_CODE_ALLOW,
+                        tests=C.DEFAULT_TEST_ALLOW, drugs=C.DEFAULT_DRUG_ALLOW) -> DataFrame:
+    """(feature_set, algorithm, n, purity) for k-means, mixture and streaming k-means.
+
+    Each runs on all features and on the allow-listed ones.
+    """
     spark = features.sparkSession
     features = features.cache()
     labels = labels.cache()
-    sets = {"all": features, "filtered": FE.filtered_features(features)}
+    sets = {"all": features, "filtered": FE.filtered_features(features, codes, tests, drugs)}
     rows = []
     for set_name, feats in sets.items():
         points = projected(feats).cache()
@@ -104,16 +138,17 @@ def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str) -
     return spark.createDataFrame(rows, "feature_set string, algorithm string, n bigint, purity double")
 
 
-def clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustering_comparison(spark: SparkSession, data_dir: str, codes=C.DEFAULT_CODE_ALLOW, tests=C.DEFAULT_TEST_ALLOW,
+                          drugs=C.DEFAULT_DRUG_ALLOW) -> DataFrame:
     dx, labs, meds = loaded_events(spark, data_dir)
     labels = cohort.phenotype_labels(cohort.patient_flags(dx, labs, meds))
     feats = FE.features_from_events(dx, labs, meds)
-    return compare_clusterings(feats, labels, scratch_folder(spark, "clustering-comparison"))
+    return compare_clusterings(feats, labels, scratch_folder(spark, "clustering-comparison"), codes, tests, drugs)
 
 
 def clustering_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurise, standardise, project, cluster three ways on two feature sets; write the purities."""
     work = scratch_folder(spark, "clustering-evaluation")
     report = clustering_comparison(spark, data_dir)
-    report.write.mode("overwrite").parquet(f"{work}/purity")
+    report.write.parquet(f"{work}/purity")
     return spark.read.parquet(f"{work}/purity")

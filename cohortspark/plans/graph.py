@@ -109,9 +109,9 @@ def power_iteration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_graph(vertices: DataFrame, edges: DataFrame, folder: str) -> None:
-    """Write (and on rerun replace) the vertex and edge tables under ``folder``."""
-    vertices.write.mode("overwrite").parquet(f"{folder}/vertices")
-    edges.write.mode("overwrite").parquet(f"{folder}/edges")
+    """Write the vertex and edge tables to ``folder``, which must not hold any yet."""
+    vertices.write.parquet(f"{folder}/vertices")
+    edges.write.parquet(f"{folder}/edges")
 
 
 def patient_graph_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

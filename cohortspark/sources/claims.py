@@ -122,6 +122,12 @@ def medication_rejects(medication_orders: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def as_rejects(rows: DataFrame) -> DataFrame:
+    """(source, reason, row): the raw columns of rejected rows as JSON."""
+    raw = [c for c in rows.columns if c not in ("source", "reason")]
+    return rows.select("source", "reason", F.to_json(F.struct(*raw)).alias("row"))
+
+
 def rejected_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """All rejected raw claims rows as (source, reason, row json)."""
     parts = [
@@ -129,20 +135,8 @@ def rejected_rows(tables: dict[str, DataFrame]) -> DataFrame:
         medication_rejects(tables["medication_orders"]),
         lab_rejects(tables["lab_results"]),
     ]
-    keyed = [
-        p.select("source", "reason", F.to_json(F.struct(*[c for c in p.columns if c not in ("source", "reason")])).alias("row"))
-        for p in parts
-    ]
+    keyed = [as_rejects(p) for p in parts]
     out = keyed[0]
     for p in keyed[1:]:
         out = out.unionByName(p)
     return out
-
-
-def reject_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rejected raw rows per (source, reason); repeated raw rows each count."""
-    return (
-        rejected_rows(tables)
-        .groupBy("source", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )

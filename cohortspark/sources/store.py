@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.session import cut_lineage
+
 SEQUENCE_SCHEMA = "SUBJECT_ID bigint, visits array<array<int>>, label int, split string"
 PREDICTION_SCHEMA = "SUBJECT_ID bigint, MORTALITY double"
 
 
 def save_dataset(code_map: DataFrame, seqs: DataFrame, folder: str) -> None:
-    """Write the code map and the sequences (partitioned by split); a rerun replaces both."""
-    code_map.write.mode("overwrite").parquet(f"{folder}/code_map")
-    seqs.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/sequences")
+    """Write the code map and the sequences (partitioned by split) to a new folder."""
+    code_map.write.parquet(f"{folder}/code_map")
+    seqs.write.partitionBy("split").parquet(f"{folder}/sequences")
 
 
 def load_sequences(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
@@ -37,12 +39,11 @@ def export_predictions(predictions: DataFrame, expected: DataFrame, path: str) -
     Nothing is written when a patient lacks a probability, a probability names an
     unexpected patient, or a patient has two probabilities.
     """
-    preds = predictions.select(F.col("SUBJECT_ID").cast("bigint"), F.col("MORTALITY").cast("double"))
-    ids = expected.select(F.col("SUBJECT_ID").cast("bigint")).distinct()
-    missing = ids.join(preds, "SUBJECT_ID", "left_anti").limit(1).count()
-    extra = preds.join(ids, "SUBJECT_ID", "left_anti").limit(1).count()
-    dup = preds.groupBy("SUBJECT_ID").count().where(F.col("count") > 1).limit(1).count()
-    if missing or extra or dup or preds.where(F.col("MORTALITY").isNull()).limit(1).count():
+    preds = cut_lineage(predictions.select(F.col("SUBJECT_ID").cast("bigint"), F.col("MORTALITY").cast("double")))
+    found = preds.groupBy("SUBJECT_ID").agg(F.count(F.lit(1)).alias("rows"), F.count("MORTALITY").alias("values"))
+    ids = expected.select(F.col("SUBJECT_ID").cast("bigint"), F.lit(True).alias("expected")).distinct()
+    right = F.col("expected") & (F.col("rows") == 1) & (F.col("values") == 1)
+    if not found.join(ids, "SUBJECT_ID", "full").where(~F.coalesce(right, F.lit(False))).isEmpty():
         raise IncompletePredictions("predictions do not cover exactly the expected patients")
-    preds.write.mode("overwrite").option("header", True).csv(path)
+    preds.write.option("header", True).csv(path)
     return preds.sparkSession.read.schema(PREDICTION_SCHEMA).option("header", True).csv(path)

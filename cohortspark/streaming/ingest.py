@@ -2,16 +2,14 @@
 
 One Structured Streaming query reads the four raw tables as file streams (no
 watermark, so late rows are never dropped) and hands each micro-batch to a
-``foreachBatch`` sink. Every write of the sink goes to a folder keyed by the batch
-id and replaces it, so a batch replayed after a restart rewrites the same rows:
-together with the query checkpoint, each row lands exactly once.
+``foreachBatch`` sink. The sink's tables become visible batch by batch, and a batch
+replayed after a restart is skipped if it had finished: together with the query
+checkpoint, each row lands exactly once.
 
 Diagnosis codes need their encounter. Encounters are kept (first copy of each id)
 as a table; codes of a batch join every encounter seen so far, and codes still
-without an encounter wait in a pending table until a later batch brings it.
-
-Output: ``events/`` (kind dx|lab|med, patient_id, ts, name, value),
-``quarantine/`` (source, reason, row) and the stream checkpoint.
+without an encounter wait in a pending table until a later batch brings it. While
+they wait, the quarantine lists them as ``unknown_encounter``.
 """
 
 from __future__ import annotations
@@ -21,8 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.sources import claims
 from cohortspark.sources.tables import CLAIMS_TEXT_SCHEMAS
+from cohortspark.streaming.batches import BatchTables
 
 EVENT_SCHEMA = "kind string, patient_id string, ts timestamp, name string, value double"
+REJECT_SCHEMA = "source string, reason string, row string"
 _FIELDS = ("c1", "c2", "c3", "c4")
 
 
@@ -47,32 +47,25 @@ class ClaimsIngest:
     """Applies micro-batches of raw claims rows to the tables under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
-
-    def _earlier(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        try:
-            df = self.spark.read.schema(schema + ", batch_id bigint").parquet(path)
-        except Exception:  # nothing written yet
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+        self.tables = BatchTables(spark, folder)
 
-    def _put(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
+    def _raw(self, name: str, table: str) -> DataFrame:
+        return self.tables.table(name, CLAIMS_TEXT_SCHEMAS[table])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.tables.start(batch_id):
+            return
         batch = batch.cache()
-        enc_schema = CLAIMS_TEXT_SCHEMAS["encounters"]
-        dx_schema = CLAIMS_TEXT_SCHEMAS["encounter_dx"]
-        known = self._earlier("encounters", enc_schema, batch_id)
+        known = self._raw("encounters", "encounters")
         arrived = _from_common(batch, "encounters").dropDuplicates(["Encounter_ID"])
         fresh = arrived.join(known.select("Encounter_ID"), "Encounter_ID", "left_anti").cache()
-        self._put("encounters", fresh, batch_id)
+        self.tables.put("encounters", fresh, batch_id)
         seen = known.unionByName(fresh)
 
         codes = _from_common(batch, "encounter_dx")
-        waiting = self._earlier("dx_pending", dx_schema, batch_id)
-        self._put("dx_pending", codes.where(F.col("code").isNotNull()).join(seen.select("Encounter_ID"), "Encounter_ID", "left_anti"), batch_id)
+        named = codes.where(F.col("code").isNotNull())
+        waiting = self._raw("pending_codes", "encounter_dx")
+        self.tables.put("pending_codes", named.join(seen.select("Encounter_ID"), "Encounter_ID", "left_anti"), batch_id)
 
         dx = claims.load_diagnoses(seen, codes).unionByName(claims.load_diagnoses(fresh, waiting))
         labs = claims.load_labs(_from_common(batch, "lab_results"))
@@ -82,9 +75,9 @@ class ClaimsIngest:
             .unionByName(labs.select(F.lit("lab").alias("kind"), "patient_id", "ts", F.col("test_name").alias("name"), "value"))
             .unionByName(meds.select(F.lit("med").alias("kind"), "patient_id", "ts", F.col("medicine").alias("name"), F.lit(None).cast("double").alias("value")))
         )
-        self._put("events", events, batch_id)
+        self.tables.put("events", events, batch_id)
 
-        matched = codes.join(seen.select("Encounter_ID"), "Encounter_ID", "left_semi").unionByName(
+        matched = named.join(seen.select("Encounter_ID"), "Encounter_ID", "left_semi").unionByName(
             waiting.join(fresh.select("Encounter_ID"), "Encounter_ID", "left_semi")
         )
         rejects = claims.rejected_rows({
@@ -93,21 +86,26 @@ class ClaimsIngest:
             "lab_results": _from_common(batch, "lab_results"),
             "medication_orders": _from_common(batch, "medication_orders"),
         })
-        self._put("quarantine", rejects, batch_id)
+        self.tables.put("rejects", rejects, batch_id)
+        self.tables.commit(batch_id)
         batch.unpersist()
         fresh.unpersist()
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(f"{self.folder}/events").drop("batch_id")
-        except Exception:
-            return self.spark.createDataFrame([], EVENT_SCHEMA)
+        return self.tables.table("events", EVENT_SCHEMA)
 
     def unmatched_codes(self) -> DataFrame:
-        """Codes still waiting for an encounter (rejected as unknown_encounter if none ever comes)."""
-        pending = self._earlier("dx_pending", CLAIMS_TEXT_SCHEMAS["encounter_dx"], 1 << 62)
-        enc = self._earlier("encounters", CLAIMS_TEXT_SCHEMAS["encounters"], 1 << 62)
-        return pending.join(enc.select("Encounter_ID"), "Encounter_ID", "left_anti")
+        """Codes still waiting for an encounter."""
+        encounters = self._raw("encounters", "encounters").select("Encounter_ID")
+        return self._raw("pending_codes", "encounter_dx").join(encounters, "Encounter_ID", "left_anti")
+
+    def quarantine(self) -> DataFrame:
+        """(source, reason, row) of every rejected row so far.
+
+        Codes without an encounter are among them until a later batch brings it.
+        """
+        waiting = claims.diagnosis_rejects(self._raw("encounters", "encounters"), self.unmatched_codes())
+        return self.tables.table("rejects", REJECT_SCHEMA).unionByName(claims.as_rejects(waiting))
 
 
 def raw_streams(spark: SparkSession, folder: str, tables=tuple(CLAIMS_TEXT_SCHEMAS),

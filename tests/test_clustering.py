@@ -1,10 +1,14 @@
 """Scaling, projection, clustering and purity on small hand-made inputs."""
 
+import os
+
 import numpy as np
 import pytest
 
-from cohortspark.operators.clustering import cluster_purity, kmeans_clusters, renumber_clusters
-from cohortspark.operators.scaling import fit_projection, standardize_features
+from cohortspark.operators.clustering import cluster_purity, gmm_clusters, kmeans_clusters, renumber_clusters
+from cohortspark.operators.scaling import FittedProjection, FittedScaler, fit_projection, standardize_features
+from cohortspark.plans import clustering
+from cohortspark.sources.csv_scan import load_concept_list
 from cohortspark.streaming.kmeans import StreamingKMeans, streaming_kmeans, update_centres
 
 
@@ -53,6 +57,64 @@ def test_projection_matches_numpy_eigenvectors(spark):
     assert np.allclose(np.array([got[f"p{i:02d}"] for i in range(40)]), z @ v, atol=1e-6)
 
 
+def test_constant_dimensions_stay_zero(spark):
+    # 0.1 has no exact double, so sums of it leave a rounding residue
+    rng = np.random.default_rng(5)
+    x = np.column_stack([np.full(30, 0.1), rng.normal(size=30), np.full(30, 1e9 + 0.1), rng.normal(size=30)])
+    df = vectors(spark, [(f"p{i:02d}", 5, [0, 1, 2, 3], [float(v) for v in x[i]]) for i in range(30)])
+    z = np.array([r["features"] for r in standardize_features(df)[0].orderBy("patient_id").collect()])
+    assert not z[:, [0, 2, 4]].any() and np.allclose(z[:, [1, 3]].std(0, ddof=1), 1)
+    pcs, fitted = fit_projection(df, k=2)
+    assert np.allclose(fitted.components[[0, 2, 4]], 0, atol=1e-9)
+    assert np.allclose(np.var([r["pcs"] for r in pcs.collect()], axis=0, ddof=1).sum(), 2)
+
+
+def test_projection_of_many_dimensions(spark):
+    n, d, k = 40, 30_000, 3
+    rng = np.random.default_rng(2)
+    group = rng.integers(0, 4, n)
+    rows, dense = [], np.zeros((n, d))
+    for i in range(n):
+        own = rng.choice(d // 4, 800, replace=False) + group[i] * (d // 4)
+        idx = np.unique(np.r_[own, rng.choice(d, 50)])
+        dense[i, idx] = rng.integers(1, 4, len(idx))
+        rows.append((f"p{i:02d}", d, [int(j) for j in idx], [float(v) for v in dense[i, idx]]))
+    pcs, fitted = fit_projection(vectors(spark, rows), k=k)
+    std = dense.std(0, ddof=1)
+    z = (dense - dense.mean(0)) / np.where(std > 0, std, 1)
+    u, s, _ = np.linalg.svd(z, full_matrices=False)
+    got = np.array([r["pcs"] for r in pcs.orderBy("patient_id").collect()])
+    want = u[:, :k] * s[:k]
+    want *= np.sign((want * got).sum(0))
+    assert fitted.components.shape == (d, k) and np.allclose(got, want, atol=1e-5)
+
+
+def test_saved_fits_apply_to_new_rows(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = [(f"p{i:02d}", 3, [0, 1, 2], [float(v) for v in rng.normal(size=3)]) for i in range(20)]
+    new = vectors(spark, [("new", 3, [0, 2], [1.5, -2.0]), ("empty", 3, [], [])])
+    _, scaler = standardize_features(vectors(spark, rows))
+    scaler.save(spark, str(tmp_path / "scaler"))
+    assert FittedScaler.load(spark, str(tmp_path / "scaler")).transform(new).collect() == scaler.transform(new).collect()
+    _, fitted = fit_projection(vectors(spark, rows), k=2)
+    fitted.save(spark, str(tmp_path / "projection"))
+    got = FittedProjection.load(spark, str(tmp_path / "projection")).transform(new).collect()
+    assert got == fitted.transform(new).collect() and len(got[0]["pcs"]) == 2
+
+
+def test_kept_projection_of_members(spark, sf_small, tmp_path):
+    want = clustering.pca_project(spark, sf_small, str(tmp_path / "kept")).orderBy("patient_id").collect()
+    again = clustering.project_features(clustering.feature_union(spark, sf_small), str(tmp_path / "kept"))
+    again = again.orderBy("patient_id").collect()
+    assert [r["patient_id"] for r in again] == [r["patient_id"] for r in want]
+    assert np.allclose([r["pcs"] for r in again], [r["pcs"] for r in want])
+
+
+def test_empty_tables_have_no_points(spark):
+    none = vectors(spark, [])
+    assert fit_projection(none)[0].count() == 0 and standardize_features(none)[0].count() == 0
+
+
 def test_streaming_update_matches_worked_example(spark):
     pts = spark.createDataFrame([([1.0],), ([2.0],), ([9.0],)], "pcs array<double>")
     c, w, n = update_centres(pts, np.array([[0.0], [10.0]]), np.array([0.5, 0.5]), decay=1.0)
@@ -94,12 +156,13 @@ def test_purity_example(spark):
     assert empty["n"] == 0 and empty["purity"] is None
 
 
-def test_kmeans_recovers_planted_clusters(spark):
+@pytest.mark.parametrize("cluster", [kmeans_clusters, gmm_clusters], ids=lambda f: f.__name__)
+def test_planted_clusters_are_recovered(spark, cluster):
     rng = np.random.default_rng(7)
     centres = np.array([[0, 0], [20, 0], [0, 20]])
     rows = [(f"p{i:03d}", [float(v) for v in centres[i % 3] + rng.normal(size=2)]) for i in range(90)]
     pts = spark.createDataFrame(rows, "patient_id string, pcs array<double>")
-    got = {r["patient_id"]: r["cluster"] for r in kmeans_clusters(pts).collect()}
+    got = {r["patient_id"]: r["cluster"] for r in cluster(pts).collect()}
     groups = {}
     for i in range(90):
         groups.setdefault(i % 3, set()).add(got[f"p{i:03d}"])
@@ -110,3 +173,24 @@ def test_kmeans_recovers_planted_clusters(spark):
 def test_renumber_by_smallest_member(spark):
     df = spark.createDataFrame([("b", 7), ("a", 9), ("c", 7)], "patient_id string, cluster int")
     assert sorted(tuple(r) for r in renumber_clusters(df).collect()) == [("a", 0), ("b", 1), ("c", 1)]
+
+
+def test_comparison_takes_allow_lists_from_files(spark, sf_small, tmp_path):
+    features = clustering.feature_union(spark, sf_small)
+    names = {k: [r["name"] for r in features.where(f"kind = '{k}'").select("name").distinct().orderBy("name").limit(12).collect()]
+             for k in ("dx", "lab", "med")}
+    lists = []
+    for kind, own in names.items():
+        (tmp_path / kind).write_text("\n".join(own) + "\n")
+        lists.append(load_concept_list(spark, str(tmp_path / kind)))
+    kept = {(r["kind"], r["name"]) for r in clustering.filtered_features(spark, sf_small, *lists).collect()}
+    assert kept == {(kind, name) for kind, own in names.items() for name in own}
+    got = clustering.clustering_comparison(spark, sf_small, *lists).collect()
+    assert {(r["feature_set"], r["algorithm"]) for r in got} == {
+        (s, a) for s in ("all", "filtered") for a in ("kmeans", "gmm", "streaming_kmeans")}
+    assert all(0 < r["purity"] <= 1 and r["n"] > 0 for r in got)
+
+
+def test_evaluation_job_writes_the_comparison(spark, data_root):
+    rows = clustering.clustering_evaluation_job(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(rows) == 6 and all(r["purity"] >= 1 / 3 for r in rows)

@@ -30,3 +30,9 @@ def test_filters_and_pruning_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<Encounter_ID:string,code:string>" in plan
     labs = plan_of(claims.load_labs(spark, os.path.join(data_root, "sf0.001")).select("patient_id"))
     assert "ReadSchema: struct<Member_ID:string,Date_Resulted:string,Numeric_Result:string>" in labs
+
+
+def test_cases_need_no_labs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert "lab_results" not in plan_of(claims.case_cohort(spark, folder))
+    assert "lab_results" not in plan_of(claims.case_path_counts(spark, folder))

@@ -4,7 +4,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from cohortspark.plans import claims
+from cohortspark.streaming.batches import BatchTables
 from cohortspark.streaming.ingest import ClaimsIngest, ingest_claims_stream
 
 
@@ -44,6 +47,36 @@ def test_restart_and_late_encounter(spark, tmp_path):
     again = ingest_claims_stream(spark, str(src), out, files_per_trigger=1)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, events.collect()), key=repr)
     assert [r["Encounter_ID"] for r in ClaimsIngest(spark, out).unmatched_codes().collect()] == ["E9"]
-    reasons = {tuple(r) for r in spark.read.parquet(out + "/quarantine").select("source", "reason").collect()}
-    assert ("encounter_dx", "null_code") in reasons and ("lab_results", "bad_value") in reasons
-    assert ("medication_orders", "bad_time") in reasons
+    rejects = ClaimsIngest(spark, out).quarantine().select("source", "reason").collect()
+    assert sorted(tuple(r) for r in rejects) == [("encounter_dx", "null_code"), ("encounter_dx", "unknown_encounter"),
+                                                 ("lab_results", "bad_value"), ("medication_orders", "bad_time")]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_quarantine_equals_that_of_the_batch_job(spark, data_root, tmp_path, name):
+    folder = os.path.join(data_root, name)
+    ingest_claims_stream(spark, folder, str(tmp_path))
+    got = ClaimsIngest(spark, str(tmp_path)).quarantine().groupBy("source", "reason").count().collect()
+    want = claims.quarantine_bad_events(spark, folder).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(want) > 3
+
+
+def test_finished_batches_stay_and_broken_ones_do_not_show(spark, tmp_path):
+    rows = spark.range(3).toDF("x")
+    broken = BatchTables(spark, str(tmp_path))
+    assert broken.start(0)
+    broken.put("t", rows, 0)  # stops before the commit
+    tables = BatchTables(spark, str(tmp_path))
+    assert tables.table("t", "x bigint").count() == 0
+    assert tables.start(0)
+    tables.put("t", rows, 0)
+    tables.commit(0)
+    assert not BatchTables(spark, str(tmp_path)).start(0)
+    assert BatchTables(spark, str(tmp_path)).table("t", "x bigint").count() == 3
+
+
+def test_a_storage_error_is_not_an_empty_history(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        BatchTables(spark, str(tmp_path)).table("t", "x bigint")
