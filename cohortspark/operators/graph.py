@@ -10,10 +10,10 @@ each in code-point order), so they never collide with a patient id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.session import dense_index
+from cohortspark.session import dense_index, num_partitions
 
 CONCEPT_KINDS = ("diagnostic", "lab", "medication")  # numbering order of concept vertices
 PATIENT = "patient"
@@ -62,12 +62,36 @@ def graph_edges(latest: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
+def source_salts(edges: DataFrame, partitions: int) -> dict[int, int]:
+    """Number of salt buckets for each source that holds more than 1/partitions of all edges.
+
+    At most ``partitions`` sources can exceed that share, so the result is small by construction.
+    """
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    total = degree.agg(F.sum("deg")).first()[0] or 0
+    share = max(1, int(total) // max(1, partitions))
+    hot = degree.where(F.col("deg") > share).select("src", F.ceil(F.col("deg") / share).cast("int").alias("salts"))
+    return {int(r["src"]): int(r["salts"]) for r in hot.collect()}
+
+
+def salt_count(salts: dict[int, int]) -> Column:
+    """How many buckets the edges of ``src`` are spread over."""
+    if not salts:
+        return F.lit(1)
+    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in salts.items() for x in pair]), F.col("src")), F.lit(1))
+
+
 def transition_weights(edges: DataFrame) -> DataFrame:
-    """weight = 1 / out-degree of src for every edge."""
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    return edges.select("src", "dst").join(degree, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight")
+    """weight = 1 / out-degree of src for every edge.
+
+    Edges of very common concepts meet their degree in several salt buckets, not in one task.
+    """
+    buckets = salt_count(source_salts(edges, num_partitions(edges.sparkSession)))
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).select(
+        "src", "_deg", F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_salt")
     )
+    salted = edges.select("src", "dst", F.pmod(F.xxhash64("dst"), buckets).cast("int").alias("_salt"))
+    return salted.join(degree, ["src", "_salt"]).select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight"))
 
 
 def out_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:

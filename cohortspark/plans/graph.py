@@ -103,9 +103,8 @@ def jaccard_top_k_all_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_iteration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of listed patients from their positive pairwise Jaccard similarities."""
-    sets = Graph(spark, data_dir).neighbor_sets()
-    return SIM.power_iteration_clusters(SIM.all_pairs(sets))
+    """Clusters of all listed patients by the Jaccard similarity of their concepts."""
+    return SIM.power_iteration_clusters(Graph(spark, data_dir).neighbor_sets())
 
 
 def write_graph(vertices: DataFrame, edges: DataFrame, folder: str) -> None:

@@ -151,11 +151,12 @@ def test_minhash_pairs_meet_error_bounds(spark):
 
 
 @pytest.mark.parametrize("n,vocab,k", [(30, 10, 10), (90, 8, 3)])
-def test_top_k_all_patients_equals_brute_force(spark, n, vocab, k):
+def test_top_k_all_patients_equals_brute_force(spark, n, vocab, k, monkeypatch):
+    monkeypatch.setattr(SIM, "PAIR_BLOCK", 16)  # several blocks, the last one short
     rows, sets = random_sets(spark, n, vocab, 3)
     truth = brute(rows)
     got = {}
-    for r in SIM._top_k_cascade(sets, k=k).collect():
+    for r in SIM.top_k_all_patients(sets, k=k).collect():
         got.setdefault(r["subject_id"], []).append((r["rank"], r["other_id"], r["similarity"]))
     for s, _, _ in rows:
         cands = sorted(((truth[tuple(sorted((s, o)))], o) for o, _, _ in rows if o != s), key=lambda x: (-x[0], x[1]))
@@ -163,16 +164,25 @@ def test_top_k_all_patients_equals_brute_force(spark, n, vocab, k):
         assert [o for _, o, _ in mine] == [o for _, o in cands[:k]]
         assert [r for r, _, _ in mine] == list(range(1, k + 1))
         assert all(sim == pytest.approx(truth[tuple(sorted((s, o)))]) for _, o, sim in mine)
-    both = sorted(tuple(r) for r in SIM._top_k_from_all_pairs(sets, k).collect())
-    assert both == sorted(tuple(r) for r in SIM._top_k_cascade(sets, k).collect())
 
 
-def test_power_iteration_separates_cliques(spark):
-    pairs = [(a, b, 1.0) for a, b in itertools.combinations([1, 2, 3], 2)]
-    pairs += [(a, b, 1.0) for a, b in itertools.combinations([4, 5, 6, 7], 2)] + [(3, 4, 0.01)]
-    df = spark.createDataFrame(pairs, "id1 bigint, id2 bigint, similarity double")
-    got = {r["subject_id"]: r["cluster"] for r in SIM.power_iteration_clusters(df, k=2, max_iter=10).collect()}
-    assert got[1] == got[2] == got[3] != got[4] == got[5] == got[6] == got[7]
+def test_power_iteration_separates_groups_and_keeps_isolated_patients(spark):
+    groups = {1: [1, 2, 3], 2: [4, 5, 6, 7]}
+    rows = [(p, [100 * g + c for c in range(10)] + [1000 + p], 11) for g, own in groups.items() for p in own]
+    sets = spark.createDataFrame(rows + [(8, [], 0), (9, [5000], 1)], "subject_id bigint, concepts array<bigint>, n int")
+    got = {r["subject_id"]: r["cluster"] for r in SIM.power_iteration_clusters(sets, k=2, max_iter=10).collect()}
+    assert [got[p] for p in range(1, 10)] == [0, 0, 0, 1, 1, 1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_transition_weights_with_a_very_common_concept(spark, hot):
+    pairs = [(p, 1000 + c) for p in range(60) for c in range(p % 4 + 1)] + [(p, 2000) for p in range(60) if hot]
+    edges = spark.createDataFrame(pairs + [(c, p) for p, c in pairs], "src bigint, dst bigint")
+    degree = {}
+    for p, c in pairs:
+        degree[p], degree[c] = degree.get(p, 0) + 1, degree.get(c, 0) + 1
+    got = {(r["src"], r["dst"]): r["weight"] for r in G.transition_weights(edges).collect()}
+    assert got == {(a, b): 1 / degree[a] for p, c in pairs for a, b in ((p, c), (c, p))}
 
 
 def test_sequences_worked_example(spark, tmp_path):
