@@ -6,6 +6,8 @@ time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,17 @@ def event_time(text: str | Column) -> Column:
     )
 
 
+def time_by_pattern(text: str | Column, pattern: str) -> Column:
+    """Text in a datetime pattern of Spark's -> TIMESTAMP instant; null if it doesn't fit.
+
+    Without a zone in the pattern, times are UTC.
+    """
+    t = _col(text)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        t, pattern = F.concat(t, F.lit("+00:00")), pattern + "XXX"
+    return F.try_to_timestamp(t, F.lit(pattern))
+
+
 def us_number(text: str | Column) -> Column:
     """Leading US-format number of a result text as DOUBLE; null when none matches."""
     matched = F.regexp_extract(_col(text), US_NUMBER_REGEX, 0)

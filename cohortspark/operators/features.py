@@ -14,6 +14,9 @@ from cohortspark.functions import concepts as C
 from cohortspark.session import dense_index
 
 
+VOCABULARY_SCHEMA = "kind string, name string, idx int"
+
+
 def diagnosis_counts(diagnoses: DataFrame) -> DataFrame:
     """Rows per (patient, code), repeated rows included, as a double."""
     return diagnoses.groupBy("patient_id", "code").agg(F.count(F.lit(1)).cast("double").alias("value"))
@@ -102,3 +105,27 @@ def feature_vectors(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.transform("_cells", lambda c: c["idx"]).alias("indices"),
         F.transform("_cells", lambda c: c["value"]).alias("values"),
     )
+
+
+def cohort_feature_profile(features: DataFrame, labels: DataFrame, label_totals: DataFrame) -> DataFrame:
+    """(label, kind, name, patients, share, mean_value): each feature's spread over the cohorts.
+
+    ``label_totals`` holds one row (label, patients) per cohort; each feature gets a row for each of
+    them, with 0 patients and a null mean where nobody has it.
+    """
+    totals = {r["label"]: r["patients"] for r in label_totals.collect()}  # one row per cohort
+    has = {label: F.col("label") == label for label in totals}
+    per_feature = features.join(labels, "patient_id").groupBy("kind", "name").agg(
+        *[F.count(F.when(has[k], True)).alias(f"n{k}") for k in totals],
+        *[F.avg(F.when(has[k], F.col("value"))).alias(f"m{k}") for k in totals],
+    )
+    cohorts = F.array(*[
+        F.struct(
+            F.lit(k).cast("int").alias("label"), F.col(f"n{k}").alias("patients"),
+            (F.col(f"n{k}") / F.lit(total or None)).cast("double").alias("share"), F.col(f"m{k}").alias("mean_value"),
+        )
+        for k, total in totals.items()
+    ])
+    return per_feature.select("kind", "name", F.explode(cohorts).alias("_c")).select(
+        "_c.label", "kind", "name", "_c.patients", "_c.share", "_c.mean_value"
+    )

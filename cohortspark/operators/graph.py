@@ -19,14 +19,24 @@ CONCEPT_KINDS = ("diagnostic", "lab", "medication")  # numbering order of concep
 PATIENT = "patient"
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """Newest event per (kind, subject_id, name); ties by greatest value, then sequence (nulls lowest)."""
+def patient_links(events: DataFrame) -> DataFrame:
+    """Number of events and newest event per (kind, subject_id, name).
+
+    Ties go to the greatest value, then sequence (nulls lowest). Events that are such links already,
+    with their own ``events`` count, merge into links again.
+    """
+    count = F.sum("events") if "events" in events.columns else F.count(F.lit(1))
     newest = F.max(F.struct("date", "value", "sequence")).alias("_e")
-    return events.groupBy("kind", "subject_id", "name").agg(newest).select(
-        "kind", "subject_id", "name", "_e.date", "_e.value", "_e.sequence"
+    return events.groupBy("kind", "subject_id", "name").agg(count.alias("events"), newest).select(
+        "kind", "subject_id", "name", "events", "_e.date", "_e.value", "_e.sequence"
     )
 
 
+def latest_events(events: DataFrame) -> DataFrame:
+    """Newest event per (kind, subject_id, name), as in ``patient_links``."""
+    return patient_links(events).drop("events")
+
+
 def graph_vertices(patients: DataFrame, latest: DataFrame) -> DataFrame:
     """Patient vertices (listed, then known only from events) and numbered concept vertices."""
     listed = patients.select(
@@ -104,7 +114,8 @@ def out_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def patient_neighbor_sets(patients: DataFrame, edges: DataFrame) -> DataFrame:
     """(subject_id, ascending concept ids, n) for every listed patient; empty when no edges."""
     ids = patients.select("subject_id")
-    out = edges.join(ids, edges["src"] == ids["subject_id"], "left_semi")
+    from_patients = edges.where(F.col("src") < F.col("dst"))  # concepts have the larger ids
+    out = from_patients.join(ids, from_patients["src"] == ids["subject_id"], "left_semi")
     sets = out.groupBy(F.col("src").alias("subject_id")).agg(F.sort_array(F.collect_set("dst")).alias("concepts"))
     joined = ids.join(sets, "subject_id", "left")
     concepts = F.coalesce(F.col("concepts"), F.array().cast("array<bigint>"))

@@ -94,6 +94,26 @@ def padded_batches(seqs: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def visit_batches(seqs: DataFrame, width: int, binary: bool = True, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The training batches of ``padded_batches`` with each patient's visits x ``width`` matrix.
+
+    A matrix is two lists with an inner list per visit: the visit's distinct codes, ascending, and
+    their cells, 1 if ``binary`` and else the number of occurrences. Empty inner lists pad it to the
+    batch's longest history.
+    """
+    codes = F.transform("visits", lambda v: F.array_sort(F.array_distinct(v)))
+    if binary:
+        cells = F.transform(codes, lambda v: F.transform(v, lambda c: F.lit(1)))
+    else:
+        cells = F.transform("visits", lambda v: F.transform(
+            F.array_sort(F.array_distinct(v)), lambda c: F.size(F.filter(v, lambda x: x == c))))
+    padding = F.array_repeat(F.array().cast("array<int>"), F.col("padded_length") - F.col("length"))
+    return padded_batches(seqs, batch_size).join(seqs.select("SUBJECT_ID", "visits"), "SUBJECT_ID").select(
+        "split", "batch", "position", "SUBJECT_ID", "length", F.lit(width).cast("int").alias("width"),
+        F.concat(codes, padding).alias("codes"), F.concat(cells, padding).alias("values"), "label",
+    )
+
+
 def class1_probability(logits: Column) -> Column:
     """Softmax probability of class 1 from two logits, without overflow."""
     d = logits[1] - logits[0]

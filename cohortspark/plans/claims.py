@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.parsing import event_time, icd9_category, us_number
 from cohortspark.operators import cohort
+from cohortspark.session import scratch_folder
 from cohortspark.sources import claims
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import read_claims_as_text, read_table
 
 
 def loaded_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -108,8 +109,6 @@ def cohort_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every rejected raw claims row with its reason; count them per source and reason."""
-    from cohortspark.session import scratch_folder
-
     folder = out_dir or scratch_folder(spark, "quarantine")
     tables = {
         n: read_table(spark, data_dir, n)
@@ -121,15 +120,33 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     return written.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def claims_event_load_job(spark: SparkSession, data_dir: str, time_pattern: str | None = None, on_error: str = "null",
+                          out_dir: str | None = None) -> DataFrame:
+    """Write all claims events as one typed table and return it.
+
+    ``on_error`` says what happens to a row with an unreadable time or number: ``null`` keeps it with
+    that field null, ``drop`` leaves it out, ``fail`` raises ``UnreadableEvents`` before anything is
+    written. ``time_pattern`` is a datetime pattern of Spark's for exports that aren't in ISO-8601.
+    """
+    if on_error not in ("fail", "drop", "null"):
+        raise ValueError(f"on_error must be fail, drop or null, not {on_error!r}")
+    events = claims.typed_events(read_claims_as_text(spark, data_dir), time_pattern)
+    if on_error == "fail" and not events.where("unreadable").isEmpty():
+        raise claims.UnreadableEvents("a time or a number of the claims tables can't be read")
+    if on_error == "drop":
+        events = events.where(~F.col("unreadable"))
+    path = f"{out_dir or scratch_folder(spark, 'claims-events')}/events"
+    events = events.drop("unreadable")
+    events.write.parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
 def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw claims tables (as text) -> quarantined rejects, labels, and counts per label.
 
     Rejected rows are written with their reason and never stop the job; ``out_dir``
     must hold no earlier output. Returns the written labels.
     """
-    from cohortspark.session import scratch_folder
-    from cohortspark.sources.tables import read_claims_as_text
-
     folder = out_dir or scratch_folder(spark, "cohort-labels")
     raw = read_claims_as_text(spark, data_dir)
     claims.rejected_rows(raw).write.parquet(f"{folder}/quarantine")

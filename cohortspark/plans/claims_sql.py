@@ -176,3 +176,13 @@ CASE_PATH_COUNTS_SQL = f"""WITH {FLAGS_SQL}
 SELECT p.path, CAST(count(c.patient_id) AS BIGINT) AS patients
 FROM (VALUES ('a'), ('b'), ('c')) p(path) LEFT JOIN cases c ON c.path = p.path
 GROUP BY p.path"""
+
+CLAIMS_EVENT_LOAD_SQL = f"""WITH enc AS (
+  SELECT DISTINCT Encounter_ID, Member_ID, Encounter_DateTime FROM encounters WHERE Member_ID IS NOT NULL
+)
+SELECT 'dx' AS kind, Member_ID AS patient_id, {_event_time('Encounter_DateTime')} AS ts, code AS name, CAST(NULL AS DOUBLE) AS value
+FROM encounter_dx JOIN enc USING (Encounter_ID) WHERE code IS NOT NULL
+UNION ALL SELECT 'lab', Member_ID, {_event_time('Date_Resulted')}, lower(Result_Name), {_us_number('Numeric_Result')}
+FROM lab_results WHERE Numeric_Result NOT IN ('', 'NaN')
+UNION ALL SELECT 'med', Member_ID, {_event_time('Order_Date')}, lower(Drug_Name), NULL
+FROM medication_orders WHERE Drug_Name IS NOT NULL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.functions import concepts as C
 from cohortspark.operators import clustering as K
@@ -11,6 +12,7 @@ from cohortspark.operators import features as FE
 from cohortspark.operators.scaling import FittedProjection, fit_projection, fit_scaler
 from cohortspark.plans.claims import loaded_events
 from cohortspark.session import scratch_folder
+from cohortspark.sources.csv_scan import load_concept_lists
 from cohortspark.streaming.kmeans import streaming_kmeans as _streaming_kmeans
 
 
@@ -65,7 +67,7 @@ def standardize_features(spark: SparkSession, data_dir: str, model_dir: str | No
 
 def _kept_vocabulary(features: DataFrame, folder: str) -> DataFrame:
     FE.feature_vocabulary(features).write.parquet(f"{folder}/vocabulary")
-    return features.sparkSession.read.parquet(f"{folder}/vocabulary")
+    return features.sparkSession.read.schema(FE.VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
 
 
 def projected(features: DataFrame, model_dir: str | None = None) -> DataFrame:
@@ -83,9 +85,17 @@ def projected(features: DataFrame, model_dir: str | None = None) -> DataFrame:
 
 
 def project_features(features: DataFrame, model_dir: str) -> DataFrame:
-    """Project members with a kept vocabulary, scaler and components; features unknown to it are left out."""
+    """Project members with a kept vocabulary, scaler and components.
+
+    Features unknown to the vocabulary are left out; a member who has no others still gets a row.
+    """
     spark = features.sparkSession
-    vectors = FE.feature_vectors(features, spark.read.parquet(f"{model_dir}/vocabulary"))
+    vocabulary = spark.read.schema(FE.VOCABULARY_SCHEMA).parquet(f"{model_dir}/vocabulary")
+    known = FE.feature_vectors(features, vocabulary)
+    vectors = features.select("patient_id").distinct().join(known, "patient_id", "left").select(
+        "patient_id", F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("values", F.array().cast("array<double>")).alias("values"),
+    )
     return FittedProjection.load(spark, f"{model_dir}/dimensions").transform(vectors)
 
 
@@ -93,6 +103,28 @@ def pca_project(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return projected(_union(spark, data_dir), model_dir)
 
 
+def new_member_projection_job(spark: SparkSession, data_dir: str, cutoff: str = "2010-01-01T00:00:00Z",
+                              model_dir: str | None = None) -> DataFrame:
+    """Fit scaling and components on members first seen before ``cutoff``, keep the fit, project the others."""
+    folder = model_dir or scratch_folder(spark, "known-members")
+    events = loaded_events(spark, data_dir)
+    times = events[0].select("patient_id", "ts")
+    for family in events[1:]:
+        times = times.unionByName(family.select("patient_id", "ts"))
+    known = F.min("ts") < F.to_timestamp(F.lit(cutoff))
+    members = times.groupBy("patient_id").agg(known.alias("known"))
+    features = FE.features_from_events(*events).join(members, "patient_id").cache()
+    projected(features.where("known").drop("known"), folder)
+    return project_features(features.where("NOT known").drop("known"), folder)
+
+
+def cohort_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each code, test and drug is among cases, controls and others, and its mean there."""
+    events = loaded_events(spark, data_dir)
+    labels = cohort.phenotype_labels(cohort.patient_flags(*events)).cache()
+    return FE.cohort_feature_profile(FE.features_from_events(*events), labels, cohort.label_counts(labels))
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.kmeans_clusters(projected(_union(spark, data_dir)).cache())
 
@@ -113,6 +145,21 @@ def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.cluster_purity(streaming_kmeans(spark, data_dir), labels)
 
 
+def clustering_purities(features: DataFrame, labels: DataFrame, work_dir: str) -> list[tuple[str, int, float | None]]:
+    """(algorithm, members, purity) of k-means, mixture and streaming k-means; null purity without members."""
+    if features.isEmpty():
+        return [(algorithm, 0, None) for algorithm in ("kmeans", "gmm", "streaming_kmeans")]
+    points = projected(features).cache()
+    runs = {
+        "kmeans": K.kmeans_clusters(points),
+        "gmm": K.gmm_clusters(points),
+        "streaming_kmeans": _streaming_kmeans(points, work_dir),
+    }
+    rows = [(algorithm, *K.cluster_purity(clusters, labels).first()) for algorithm, clusters in runs.items()]
+    points.unpersist()
+    return rows
+
+
 def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str, codes=C.DEFAULT_CODE_ALLOW,
                         tests=C.DEFAULT_TEST_ALLOW, drugs=C.DEFAULT_DRUG_ALLOW) -> DataFrame:
     """(feature_set, algorithm, n, purity) for k-means, mixture and streaming k-means.
@@ -125,16 +172,7 @@ def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str, c
     sets = {"all": features, "filtered": FE.filtered_features(features, codes, tests, drugs)}
     rows = []
     for set_name, feats in sets.items():
-        points = projected(feats).cache()
-        runs = {
-            "kmeans": K.kmeans_clusters(points),
-            "gmm": K.gmm_clusters(points),
-            "streaming_kmeans": _streaming_kmeans(points, f"{work_dir}/{set_name}-streaming"),
-        }
-        for algo, clusters in runs.items():
-            r = K.cluster_purity(clusters, labels).first()
-            rows.append((set_name, algo, int(r["n"]), r["purity"]))
-        points.unpersist()
+        rows += [(set_name, *row) for row in clustering_purities(feats, labels, f"{work_dir}/{set_name}-streaming")]
     return spark.createDataFrame(rows, "feature_set string, algorithm string, n bigint, purity double")
 
 
@@ -152,3 +190,17 @@ def clustering_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report = clustering_comparison(spark, data_dir)
     report.write.parquet(f"{work}/purity")
     return spark.read.parquet(f"{work}/purity")
+
+
+def allow_list_clustering_job(spark: SparkSession, data_dir: str, codes: str, tests: str, drugs: str) -> DataFrame:
+    """Cluster members three ways on the features named in three text files; (algorithm, n, purity).
+
+    The files hold one code, test or drug per line. ``n`` counts the members who have such a feature.
+    """
+    lists = load_concept_lists(spark, codes, tests, drugs).cache()
+    entries = [lists.where(F.col("kind") == kind).select("name") for kind in ("dx", "lab", "med")]
+    events = loaded_events(spark, data_dir)
+    labels = cohort.phenotype_labels(cohort.patient_flags(*events)).cache()
+    kept = FE.filtered_features(FE.features_from_events(*events), *entries).cache()
+    rows = clustering_purities(kept, labels, scratch_folder(spark, "allow-list-clustering"))
+    return spark.createDataFrame(rows, "algorithm string, n bigint, purity double")

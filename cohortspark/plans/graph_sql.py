@@ -54,6 +54,9 @@ ev AS (
 LOAD_PATIENTS_SQL = "SELECT CAST(subject_id AS BIGINT) AS subject_id, sex, dob, coalesce(dod, '') AS dod FROM patient"
 LOAD_GRAPH_EVENTS_SQL = f"WITH {GRAPH_SQL} SELECT kind, subject_id, date, name, value, sequence FROM ev"
 LATEST_EVENTS_SQL = f"WITH {GRAPH_SQL} SELECT kind, subject_id, name, date, value, sequence FROM latest"
+PATIENT_LINKS_SQL = f"""WITH {GRAPH_SQL}
+SELECT kind, subject_id, name, events, date, value, sequence
+FROM latest JOIN (SELECT kind, subject_id, name, count(*) AS events FROM ev GROUP BY ALL) n USING (kind, subject_id, name)"""
 GRAPH_VERTICES_SQL = f"WITH {GRAPH_SQL} SELECT id, kind, name, sex, dob, dod FROM vertices"
 GRAPH_EDGES_SQL = f"WITH {GRAPH_SQL} SELECT src, dst, kind, date, value, sequence FROM edges"
 TRANSITION_WEIGHTS_SQL = f"WITH {GRAPH_SQL} SELECT src, dst, weight FROM weights"

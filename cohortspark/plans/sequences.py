@@ -10,8 +10,6 @@ from cohortspark.session import scratch_folder
 from cohortspark.sources import inpatient, store
 from cohortspark.sources.tables import read_table
 
-SPLITS = ("train", "validation", "test")
-
 
 def _tables(spark: SparkSession, data_dir: str):
     return (
@@ -36,8 +34,7 @@ def visit_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences of all three splits, encoded with the one training code map."""
-    adm, dx, mort = _tables(spark, data_dir)
-    return SEQ.sequences(adm, SEQ.visit_codes(dx, SEQ.code_map(dx)), mort)
+    return build_split_datasets(*_tables(spark, data_dir))[1]
 
 
 def patient_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,30 +52,27 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_split_datasets(admissions: DataFrame, diagnoses_icd: DataFrame, mortality: DataFrame):
-    """(code map, sequences) where each split is built only from its own rows."""
+    """(code map, sequences of all splits), encoded with the one training code map in one pass."""
     codes = SEQ.code_map(diagnoses_icd).cache()
-    parts = []
-    for split in SPLITS:
-        own = F.col("split") == split
-        parts.append(SEQ.sequences(admissions.where(own), SEQ.visit_codes(diagnoses_icd.where(own), codes), mortality.where(own)))
-    seqs = parts[0]
-    for p in parts[1:]:
-        seqs = seqs.unionByName(p)
-    return codes, seqs
+    return codes, SEQ.sequences(admissions, SEQ.visit_codes(diagnoses_icd, codes), mortality)
 
 
 def dataset_store(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the code map and the split sequences, then read the sequences back."""
     folder = folder or scratch_folder(spark, "mortality-dataset")
-    adm, dx, mort = _tables(spark, data_dir)
-    codes = SEQ.code_map(dx)
-    store.save_dataset(codes, SEQ.sequences(adm, SEQ.visit_codes(dx, codes), mort), folder)
+    store.save_dataset(*build_split_datasets(*_tables(spark, data_dir)), folder)
     return store.load_sequences(spark, folder)
 
 
 def mortality_dataset_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build the training code map and each split's sequences from that split's own rows; store them."""
-    folder = folder or scratch_folder(spark, "mortality-dataset")
+    """Build the training code map and all splits' sequences, and store them for training."""
+    return dataset_store(spark, data_dir, folder)
+
+
+def visit_batch_export_job(spark: SparkSession, data_dir: str, binary: bool = True, folder: str | None = None) -> DataFrame:
+    """Write each split's training batches of padded visit-by-code matrices, and return them."""
+    path = f"{folder or scratch_folder(spark, 'visit-batches')}/batches"
     codes, seqs = build_split_datasets(*_tables(spark, data_dir))
-    store.save_dataset(codes, seqs, folder)
-    return store.load_sequences(spark, folder)
+    batches = SEQ.visit_batches(seqs.cache(), codes.count(), binary)
+    batches.write.partitionBy("split").parquet(path)
+    return spark.read.schema(batches.schema).parquet(path).select(*batches.columns)

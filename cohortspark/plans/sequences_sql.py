@@ -55,6 +55,15 @@ SELECT split, batch,
        CAST(row_number() OVER (PARTITION BY split, batch ORDER BY length DESC, SUBJECT_ID) - 1 AS INTEGER) AS position,
        SUBJECT_ID, length, CAST(max(length) OVER (PARTITION BY split, batch) AS INTEGER) AS padded_length, label
 FROM b"""
+VISIT_BATCHES_SQL = f"""WITH padded AS ({PADDED_SEQUENCES_SQL}), sets AS ({SPLIT_DATASETS_SQL}), map AS ({CODE_MAP_SQL}), cells AS (
+  SELECT SUBJECT_ID, list_transform(visits, lambda v: list_sort(list_distinct(v))) AS codes FROM sets
+), filled AS (
+  SELECT p.*, list_concat(codes, list_transform(range(padded_length - length), lambda i: CAST([] AS INTEGER[]))) AS codes
+  FROM padded p JOIN cells USING (SUBJECT_ID)
+)
+SELECT split, batch, position, SUBJECT_ID, length, CAST((SELECT count(*) FROM map) AS INTEGER) AS width, codes,
+       list_transform(codes, lambda v: list_transform(v, lambda c: 1)) AS "values", label
+FROM filled"""
 LOAD_ADMISSION_TABLES_SQL = """
 SELECT d.SUBJECT_ID, d.HADM_ID, d.SEQ_NUM, CAST(d.ICD9_CODE AS VARCHAR) AS ICD9_CODE, a.ADMITTIME, m.MORTALITY
 FROM (SELECT * FROM diagnoses_icd WHERE split = 'train') d

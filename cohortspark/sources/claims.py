@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.parsing import event_time, us_number
+from cohortspark.functions.parsing import event_time, time_by_pattern, us_number
 
 
 def _unique_encounters(encounters: DataFrame) -> DataFrame:
@@ -122,6 +122,40 @@ def medication_rejects(medication_orders: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def typed_events(tables: dict[str, DataFrame], time_pattern: str | None = None) -> DataFrame:
+    """(kind, patient_id, ts, name, value, unreadable) of all codes, lab results and drug orders.
+
+    ``unreadable`` marks rows whose time or number can't be read; the field is then null. Codes without
+    a known encounter and member, orders without a drug, and results that are null, empty or NaN are
+    no events. ``time_pattern`` replaces the ISO-8601 forms of ``event_time``.
+    """
+
+    def instant(text: str) -> Column:
+        return event_time(text) if time_pattern is None else time_by_pattern(text, time_pattern)
+
+    no_value = F.lit(None).cast("double").alias("value")
+    encounters = _unique_encounters(tables["encounters"].where(F.col("Member_ID").isNotNull())).select(
+        "Encounter_ID", F.col("Member_ID").alias("patient_id"), instant("Encounter_DateTime").alias("ts")
+    )
+    dx = tables["encounter_dx"].where(F.col("code").isNotNull()).join(encounters, "Encounter_ID").select(
+        F.lit("dx").alias("kind"), "patient_id", "ts", F.col("code").alias("name"), no_value
+    )
+    labs = tables["lab_results"].where(~F.col("Numeric_Result").isin("", "NaN")).select(
+        F.lit("lab").alias("kind"), F.col("Member_ID").alias("patient_id"), instant("Date_Resulted").alias("ts"),
+        F.lower("Result_Name").alias("name"), us_number("Numeric_Result").alias("value"),
+    )
+    meds = tables["medication_orders"].where(F.col("Drug_Name").isNotNull()).select(
+        F.lit("med").alias("kind"), F.col("Member_ID").alias("patient_id"), instant("Order_Date").alias("ts"),
+        F.lower("Drug_Name").alias("name"), no_value,
+    )
+    no_number = (F.col("kind") == "lab") & F.col("value").isNull()
+    return dx.unionByName(labs).unionByName(meds).withColumn("unreadable", F.col("ts").isNull() | no_number)
+
+
+class UnreadableEvents(ValueError):
+    """Raised when a load that must not meet unreadable times or numbers meets one."""
+
+
 def as_rejects(rows: DataFrame) -> DataFrame:
     """(source, reason, row): the raw columns of rejected rows as JSON."""
     raw = [c for c in rows.columns if c not in ("source", "reason")]

@@ -1,11 +1,4 @@
-"""Headed comma-separated exports of raw tables, read as all-text columns.
-
-Spark drops a line whose field count differs from the header only while it parses
-every column; once a query needs fewer columns the parser is pruned and such lines
-come back. The scan therefore parses with the full text schema and materialises
-that parse (a reliable checkpoint in the shared folder) before anything selects
-from it.
-"""
+"""Text exports: headed comma-separated tables and one-entry-per-line lists."""
 
 from __future__ import annotations
 
@@ -14,8 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.session import cut_lineage
-
 
 def view_name_for(path: str) -> str:
     """The path's last component with a trailing .csv removed (encounters.csv -> encounters)."""
@@ -23,16 +14,32 @@ def view_name_for(path: str) -> str:
     return last[: -len(".csv")] if last.lower().endswith(".csv") else last
 
 
-def csv_table_scan(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a headed CSV export as text columns, drop malformed lines, register a temp view."""
-    header = spark.read.option("header", True).csv(path).columns
+def csv_table_scan(spark: SparkSession, path: str, name: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Read a headed CSV export as text columns, drop malformed lines, register a temp view.
+
+    Every column is parsed even if a query needs few: only then does Spark see that a line has too
+    many or too few fields. ``multi_line`` accepts line breaks inside quotes, but such a file can't
+    be split over several tasks.
+    """
+    header = spark.read.options(header=True, multiLine=multi_line).csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header)
-    rows = spark.read.schema(schema).options(header=True, mode="DROPMALFORMED", escape='"').csv(path)
-    table = cut_lineage(rows.select(*[F.col(f"`{c}`") for c in header]))
+    table = spark.read.schema(schema).options(
+        header=True, mode="DROPMALFORMED", escape='"', columnPruning=False, multiLine=multi_line
+    ).csv(path)
     table.createOrReplaceTempView(name or view_name_for(path))
     return table
 
 
 def load_concept_list(spark: SparkSession, path: str) -> DataFrame:
-    """One allow-list entry per line, lower-cased and de-duplicated, as a one-column ``name`` frame."""
-    return spark.read.text(path).select(F.lower("value").alias("name")).where(F.col("name") != "").distinct()
+    """The distinct lines of an allow-list in lower case, otherwise unchanged, as a one-column ``name`` frame.
+
+    An empty line is the entry ''.
+    """
+    return spark.read.text(path).select(F.lower("value").alias("name")).distinct()
+
+
+def load_concept_lists(spark: SparkSession, codes: str, tests: str, drugs: str) -> DataFrame:
+    """(kind, name) of the allow-lists of codes (dx), tests (lab) and drugs (med) at three paths."""
+    dx, lab, med = (load_concept_list(spark, path).select(F.lit(kind).alias("kind"), "name")
+                    for kind, path in (("dx", codes), ("lab", tests), ("med", drugs)))
+    return dx.unionByName(lab).unionByName(med)

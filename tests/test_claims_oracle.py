@@ -23,6 +23,7 @@ CASES = [
     ("phenotype_labels", claims.phenotype_labels, claims_sql.PHENOTYPE_LABELS_SQL),
     ("cohort_label_counts", claims.cohort_label_counts, claims_sql.COHORT_LABEL_COUNTS_SQL),
     ("quarantine_bad_events", claims.quarantine_bad_events, claims_sql.QUARANTINE_BAD_EVENTS_SQL),
+    ("claims_event_load_job", claims.claims_event_load_job, claims_sql.CLAIMS_EVENT_LOAD_SQL),
     ("case_path_counts", claims.case_path_counts, claims_sql.CASE_PATH_COUNTS_SQL),
 ]
 

@@ -15,6 +15,7 @@ CASES = [
     ("feature_union", jobs.feature_union, sql.FEATURE_UNION_SQL),
     ("filtered_features", jobs.filtered_features, sql.FILTERED_FEATURES_SQL),
     ("feature_vocabulary", jobs.feature_vocabulary, sql.FEATURE_VOCABULARY_SQL),
+    ("cohort_feature_profile", jobs.cohort_feature_profile, sql.COHORT_FEATURE_PROFILE_SQL),
     ("feature_vectors", jobs.feature_vectors, sql.FEATURE_VECTORS_SQL),
 ]
 

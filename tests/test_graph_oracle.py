@@ -6,12 +6,14 @@ import pytest
 
 from cohortspark.plans import graph as jobs
 from cohortspark.plans import graph_sql as sql
+from cohortspark.plans import streams
 from tests.oracle import assert_same_rows, duckdb_over
 
 CASES = [
     ("load_patients", jobs.load_patients, sql.LOAD_PATIENTS_SQL),
     ("load_graph_events", jobs.load_graph_events, sql.LOAD_GRAPH_EVENTS_SQL),
     ("latest_events", jobs.latest_events, sql.LATEST_EVENTS_SQL),
+    ("streaming_graph_update", streams.streaming_graph_update, sql.PATIENT_LINKS_SQL),
     ("graph_vertices", jobs.graph_vertices, sql.GRAPH_VERTICES_SQL),
     ("graph_edges", jobs.graph_edges, sql.GRAPH_EDGES_SQL),
     ("transition_weights", jobs.transition_weights, sql.TRANSITION_WEIGHTS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("split_datasets", jobs.split_datasets, sql.SPLIT_DATASETS_SQL),
     ("visit_matrices", jobs.visit_matrices, sql.VISIT_MATRICES_SQL),
     ("padded_sequences", jobs.padded_sequences, sql.PADDED_SEQUENCES_SQL),
+    ("visit_batch_export_job", jobs.visit_batch_export_job, sql.VISIT_BATCHES_SQL),
     ("dataset_store", jobs.dataset_store, sql.DATASET_STORE_SQL),
     ("mortality_dataset_job", jobs.mortality_dataset_job, sql.SPLIT_DATASETS_SQL),
 ]

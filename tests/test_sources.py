@@ -23,7 +23,7 @@ def test_concept_list_and_filtering(spark, tmp_path):
     (tmp_path / "labs.txt").write_text("Glucose\n")
     (tmp_path / "meds.txt").write_text("Metformin\nglucatrol \n")
     codes = load_concept_list(spark, str(tmp_path / "icd9.txt"))
-    assert sorted(r["name"] for r in codes.collect()) == ["250.00", "v77.1"]
+    assert sorted(r["name"] for r in codes.collect()) == ["", "250.00", "v77.1"]
     feats = spark.createDataFrame(
         [("p1", "dx", "V77.1", 1.0), ("p1", "dx", "v77.1", 2.0), ("p1", "lab", "glucose", 90.0),
          ("p2", "med", "glucatrol ", 1.0), ("p2", "med", "glucatrol", 1.0), ("p3", "lab", "hba1c", 6.0)],
