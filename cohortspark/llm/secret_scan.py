@@ -1,8 +1,9 @@
 """Secrets in whole texts, also behind nested URL, Unicode, base64 and compressed layers.
 
 A worklist starts with the text itself. Each layer is scanned, then unwrapped in every way that
-applies; what comes out is a new layer unless the same text was seen before. Every layer keeps the
-pieces it was made of, so a finding is mapped back to the span of the original text that holds it.
+applies; what comes out is a new layer unless the same text was seen before from the same place.
+Every layer keeps the pieces it was made of, so a finding is mapped back to the span of the original
+text that holds it.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
     base = set(matches(text))
-    found, seen = set(base), {text}
+    found, seen = set(base), {(text, ((0, len(text)),))}
     work = [Layer(text, [0], [(0, len(text))], [True])]
     while work:
         layer = work.pop()
@@ -141,8 +142,8 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
         if "\\" in layer.text:
             inner.append(_rewritten(layer, _UNICODE, _unicode))
         for new in inner:
-            if new and new.text not in seen:  # a decoding that leads back to a known text ends there
-                seen.add(new.text)
+            if new and (key := (new.text, tuple(new.sources))) not in seen:  # a decoding that leads back to a known layer ends there
+                seen.add(key)
                 found |= {(kind, *new.origin(a, b)) for kind, a, b in matches(new.text)}
                 work.append(new)
     return in_order(base), in_order(found)

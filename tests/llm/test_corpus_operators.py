@@ -121,6 +121,14 @@ def test_secrets_behind_layers(wrap):
     assert 5 <= start < end <= len(text) - 4 and secret_scan.masked(text, found, "#").startswith("é ab #")
 
 
+def test_every_place_of_a_repeated_encoded_secret():
+    plain, packed = (base64.b64encode(b).decode() for b in (SECRET.encode(), gzip.compress(SECRET.encode())))
+    text = f"one {plain} two {plain} three {packed} end"
+    found = secret_scan.scan(text)[1]
+    assert [text[a:b] for kind, a, b in found if kind == "assign"] == [plain, plain, packed]
+    assert secret_scan.masked(text, found, "#") == "one # two # three # end"
+
+
 def test_open_secrets(spark):
     text = "AKIA" + "A" * 13 + f" AKIA{'B' * 14} token: short secret=token:abcdefghijklmnop deadbeefdeadbeef %zz %41"
     base, found = secret_scan.scan(text)
