@@ -9,7 +9,6 @@ text that holds it.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_right
@@ -32,8 +31,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+")
 _UNICODE_UNIT = re.compile(r"\\[uUx]([0-9A-Fa-f]+)")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}={0,2}")
-_CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_PACKED = ("H4sI", "eAE", "eF4", "eJw", "eNo")  # how gzip and zlib data begin in base64
+_IN_PROSE = re.compile(r"[,.;:!?]?\x20")
+_WIDE = re.compile(rb"[\t\n\r\x20-\x7e](?:\x00(?:\x00\x00)?[\t\n\r\x20-\x7e]){3,}")  # ASCII in UTF-16 or UTF-32
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{16}")  # no secret, open or encoded, is shorter
 
 Span = tuple[int, int]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -113,17 +116,37 @@ def _inflated(data: bytes) -> bytes:
     return data
 
 
-def _blobs(layer: Layer) -> Iterator[Layer]:
-    """Readable texts behind base64, compressed or not."""
-    for m in _BASE64.finditer(layer.text):
-        raw = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(raw[: len(raw) - (len(raw) % 4 == 1)] + "=" * (-len(raw) % 4 % 3), validate=True)
-            text = _inflated(data).decode()
-        except (binascii.Error, UnicodeDecodeError):
+def _readings(text: str, run: re.Match) -> Iterator[Span]:
+    """The spans to decode in a run of base64 lines: each long line, and lines wrapped at one width together."""
+    lines = [m.span() for m in _BASE64_LINE.finditer(text, *run.span())]
+    widths = [end - start for start, end in lines]
+    padding = run.end() - lines[-1][1]
+    lines[-1] = lines[-1][0], run.end()
+    yield from (line for line, width in zip(lines, widths) if width >= 22)
+    for k in range(len(lines) - 1):
+        width = widths[k + 1]
+        if widths[k] < 22 or k and (width > widths[k] or widths[k] == widths[k - 1] and not text.startswith(_PACKED, lines[k][0])):
             continue
-        if text and not _CONTROL.search(text):
-            yield Layer(text, [0], [layer.origin(*m.span())], [False])
+        last = k + 1
+        if width >= widths[k]:  # the first line may be shorter, after other text
+            while last + 1 < len(lines) and widths[last] == width >= widths[last + 1]:
+                last += 1
+        if last == len(lines) - 1 and (sum(widths[k:]) + padding) % 4 and _IN_PROSE.match(text, run.end()):
+            last -= 1  # a word of the text that follows
+        if last > k:
+            yield lines[k][0], lines[last][1]
+
+
+def _blobs(layer: Layer) -> Iterator[Layer]:
+    """Texts behind base64, compressed or not. Bytes that are not text stay as characters that no secret holds."""
+    for run in _BASE64.finditer(layer.text):
+        for start, end in _readings(layer.text, run):
+            raw = "".join(layer.text[start:end].split()).rstrip("=").replace("-", "+").replace("_", "/")
+            data = _inflated(base64.b64decode(raw[: len(raw) - (len(raw) % 4 == 1)] + "=" * (-len(raw) % 4 % 3)))
+            if b"\0" in data:
+                data = _WIDE.sub(lambda m: m[0].replace(b"\0", b""), data)
+            if _READABLE.search(data):
+                yield Layer(data.decode("utf-8", "replace"), [0], [layer.origin(start, end)], [False])
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:

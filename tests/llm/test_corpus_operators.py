@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import os
 import random
+import zlib
 from collections import defaultdict
 from urllib.parse import quote
 
@@ -129,6 +130,26 @@ def test_every_place_of_a_repeated_encoded_secret():
     assert secret_scan.masked(text, found, "#") == "one # two # three # end"
 
 
+@pytest.mark.parametrize("width, line_end", [(64, "\n"), (76, "\r\n"), (76, "\n  ")])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_secrets_in_wrapped_base64(pack, width, line_end):
+    for shift in range(0, 60, 7):  # the secret crosses a line end at some of these
+        content = " ".join(words(40, shift)) + "." * shift + SECRET + " ".join(words(40, shift + 1))
+        coded = base64.b64encode(pack(content.encode())).decode()
+        block = line_end.join(coded[k : k + width] for k in range(0, len(coded), width))
+        for before, after in (("key: ", "\nhello to all"), ("a\n", " end"), (f"{'x' * 30}\n", "\n\nend")):
+            found = secret_scan.scan(before + block + after)[1]
+            assert ("assign", len(before), len(before + block)) in found
+
+
+@pytest.mark.parametrize("content", [
+    SECRET.encode("utf-16"), SECRET.encode("utf-16-be"), SECRET.encode("utf-32"), b"\x01" + SECRET.encode(), b"\xff\xfe " + SECRET.encode() + b"\xe9",
+])
+def test_secrets_among_other_bytes(content):
+    coded = base64.b64encode(content).decode()
+    assert secret_scan.scan(f"ab {coded} end")[1] == [("assign", 3, 3 + len(coded))]
+
+
 def test_open_secrets(spark):
     text = "AKIA" + "A" * 13 + f" AKIA{'B' * 14} token: short secret=token:abcdefghijklmnop deadbeefdeadbeef %zz %41"
     base, found = secret_scan.scan(text)
