@@ -1,14 +1,16 @@
 """Secrets in whole texts, also behind nested URL, Unicode, base64 and compressed layers.
 
-A worklist starts with the text itself. Each layer is scanned, then unwrapped in every way that
+The search starts with the text itself. Each layer is scanned, then unwrapped in every way that
 applies; what comes out is a new layer unless the same text was seen before from the same place.
 Every layer keeps the pieces it was made of, so a finding is mapped back to the span of the original
-text that holds it.
+text that holds it. Large blobs are unpacked and scanned window by window, each searched to its
+end before the next is made.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortspark.session import ship_package
 
 KINDS = ("assign", "access", "hex")
-INFLATED = 1 << 26  # bytes taken from one compressed blob; the rest of a decompression bomb is not scanned
+WINDOW = 1 << 22  # bytes of a blob scanned at a time; more only where one run of encoded lines is longer
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
@@ -36,6 +38,11 @@ _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _PACKED = ("H4sI", "eAE", "eF4", "eJw", "eNo")  # how gzip and zlib data begin in base64
 _IN_PROSE = re.compile(r"[,.;:!?]?\x20")
 _WIDE = re.compile(rb"[\t\n\r\x20-\x7e](?:\x00(?:\x00\x00)?[\t\n\r\x20-\x7e]){3,}")  # ASCII in UTF-16 or UTF-32
+_ZEROS = re.compile(rb"\x00*")
+_Z = rb"\x00{0,3}+"  # between the characters of UTF-16 or UTF-32
+_OPEN_END = re.compile(  # of reversed bytes: a last line of any length after long encoded lines, and four words before
+    rb"(?:Z\s)*+(?:Z[\w+/=%\\-])*+(?:(?:Z[\x20\t])*+Z\n(?:Z\r)?+(?:Z[\x20\t])*+(?:Z[\w+/=%\\-]){22,}+)*+(?:(?:Z\s)*+(?:Z[^\s\x00])++){0,4}+"
+    .replace(b"Z", _Z))
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{16}")  # no secret, open or encoded, is shorter
 
 Span = tuple[int, int]
@@ -106,14 +113,44 @@ def _rewritten(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str])
     return Layer("".join(parts), starts, sources, literal)
 
 
-def _inflated(data: bytes) -> bytes:
-    """Unpacks gzip and zlib data; other bytes, and damaged data, come back as they are."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of gzip and zlib data, one member after the other, in pieces.
+
+    Other bytes come as they are, and so does damaged data, after what could be unpacked of it.
+    """
+    at = 0
+    while at < len(data):
+        start = at
+        if data[at : at + 2] != b"\x1f\x8b" and (data[at : at + 1] != b"\x78" or int.from_bytes(data[at : at + 2]) % 31):
+            yield data[at:]
+            return
+        unpack = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, INFLATED)
+            while not unpack.eof and (unpack.unconsumed_tail or at < len(data)):
+                packed = unpack.unconsumed_tail
+                if not packed:
+                    packed = data[at : at + WINDOW]
+                    at += len(packed)
+                yield unpack.decompress(packed, WINDOW)
+            yield unpack.flush()
         except zlib.error:
-            pass
-    return data
+            yield data[start:]
+            return
+        at = _ZEROS.match(data, at - len(unpack.unused_data)).end()  # members may be padded
+
+
+def _windows(data: bytes) -> Iterator[bytes]:
+    """The unpacked data in windows; each starts with what the end of the one before left unfinished."""
+    held, size, fresh = bytearray(), WINDOW, False
+    for piece in _unpacked(data):
+        held += piece
+        fresh = fresh or bool(piece)
+        if len(held) >= size:
+            yield bytes(held)
+            del held[: len(held) - _OPEN_END.match(held[::-1]).end()]
+            size, fresh = max(WINDOW, 2 * len(held)), False
+    if fresh:
+        yield bytes(held)
 
 
 def _readings(text: str, run: re.Match) -> Iterator[Span]:
@@ -142,11 +179,18 @@ def _blobs(layer: Layer) -> Iterator[Layer]:
     for run in _BASE64.finditer(layer.text):
         for start, end in _readings(layer.text, run):
             raw = "".join(layer.text[start:end].split()).rstrip("=").replace("-", "+").replace("_", "/")
-            data = _inflated(base64.b64decode(raw[: len(raw) - (len(raw) % 4 == 1)] + "=" * (-len(raw) % 4 % 3)))
-            if b"\0" in data:
-                data = _WIDE.sub(lambda m: m[0].replace(b"\0", b""), data)
-            if _READABLE.search(data):
-                yield Layer(data.decode("utf-8", "replace"), [0], [layer.origin(start, end)], [False])
+            for data in _windows(base64.b64decode(raw[: len(raw) - (len(raw) % 4 == 1)] + "=" * (-len(raw) % 4 % 3))):
+                if b"\0" in data:
+                    data = _WIDE.sub(lambda m: m[0].replace(b"\0", b""), data)
+                if _READABLE.search(data):
+                    yield Layer(data.decode("utf-8", "replace"), [0], [layer.origin(start, end)], [False])
+
+
+def _inner(layer: Layer) -> Iterator[Layer]:
+    yield from _blobs(layer)
+    for mark, pattern, decode in (("%", _URL, _url), ("\\", _UNICODE, _unicode)):
+        if mark in layer.text and (new := _rewritten(layer, pattern, decode)):
+            yield new
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -154,21 +198,19 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     def in_order(spans: set[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
         return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
-    base = set(matches(text))
-    found, seen = set(base), {(text, ((0, len(text)),))}
-    work = [Layer(text, [0], [(0, len(text))], [True])]
+    def key(layer: Layer) -> tuple[bytes, tuple[Span, ...]]:
+        return hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass")).digest(), tuple(layer.sources)
+
+    base, whole = set(matches(text)), Layer(text, [0], [(0, len(text))], [True])
+    found, seen, work = set(base), {key(whole)}, [_inner(whole)]
     while work:
-        layer = work.pop()
-        inner = list(_blobs(layer))
-        if "%" in layer.text:
-            inner.append(_rewritten(layer, _URL, _url))
-        if "\\" in layer.text:
-            inner.append(_rewritten(layer, _UNICODE, _unicode))
-        for new in inner:
-            if new and (key := (new.text, tuple(new.sources))) not in seen:  # a decoding that leads back to a known layer ends there
-                seen.add(key)
-                found |= {(kind, *new.origin(a, b)) for kind, a, b in matches(new.text)}
-                work.append(new)
+        new = next(work[-1], None)
+        if not new:
+            work.pop()
+        elif (known := key(new)) not in seen:  # a decoding that leads back to a known layer ends there
+            seen.add(known)
+            found |= {(kind, *new.origin(a, b)) for kind, a, b in matches(new.text)}
+            work.append(_inner(new))
     return in_order(base), in_order(found)
 
 

@@ -150,6 +150,28 @@ def test_secrets_among_other_bytes(content):
     assert secret_scan.scan(f"ab {coded} end")[1] == [("assign", 3, 3 + len(coded))]
 
 
+def test_secrets_anywhere_in_compressed_data():
+    filler = "é, ".encode() * (1 << 16)
+    for content in (gzip.compress(filler * 350 + SECRET.encode()),  # after 64 MiB
+                    gzip.compress(b"one") + gzip.compress(b"") + b"\0" * 9 + gzip.compress(SECRET.encode()),
+                    gzip.compress(b"one") + SECRET.encode()):
+        coded = base64.b64encode(content).decode()
+        assert secret_scan.scan(f"ab {coded} end")[1] == [("assign", 3, 3 + len(coded))]
+
+
+@pytest.mark.parametrize("code", ["utf-8", "utf-16-le", "utf-16-be"])
+@pytest.mark.parametrize("wrap", [
+    str, lambda s: quote(s, safe=""),
+    lambda s: base64.encodebytes(gzip.compress(random.Random(1).randbytes(400) + s.encode())).decode().replace("\n", "\r\n"),
+])
+def test_secrets_across_windows(monkeypatch, wrap, code):
+    monkeypatch.setattr(secret_scan, "WINDOW", 256)
+    for shift in range(256):
+        content = ". " * 300 + "." * shift + " " + wrap(SECRET) + " ." * 300
+        coded = base64.b64encode(gzip.compress(content.encode(code))).decode()
+        assert secret_scan.scan(coded)[1] == [("assign", 0, len(coded))]
+
+
 def test_open_secrets(spark):
     text = "AKIA" + "A" * 13 + f" AKIA{'B' * 14} token: short secret=token:abcdefghijklmnop deadbeefdeadbeef %zz %41"
     base, found = secret_scan.scan(text)
