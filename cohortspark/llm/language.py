@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.session import ship_package
@@ -25,16 +25,30 @@ UNDETERMINED = "und"
 Model = tuple[tuple[str, ...], tuple[tuple[str, str, int], ...], tuple[tuple[str, str, int], ...]]
 
 
+def _even_share(sizes: list[int], total: int) -> int:
+    """The most that each group may give, so that all together give about ``total``; 1 at least."""
+    for k, size in enumerate(sorted(sizes)):
+        share = total // (len(sizes) - k)
+        if size > share:
+            return max(1, share)
+        total -= size
+    return max(sizes)
+
+
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = 5_000, entries: int = 100_000) -> Model:
     """Word and n-gram counts per language from rows that have both a text and a language.
 
-    The model is fitted on about ``documents`` rows, picked by a hash of the text, and keeps the
-    ``entries`` most frequent (language, word) and (language, n-gram) counts; both bound what is
-    sent to the tasks. Without any labelled row the model knows no language.
+    The model is fitted on about ``documents`` rows, picked by a hash of the text, and keeps
+    ``entries`` (language, word) and (language, n-gram) counts, the most frequent of each language;
+    both bound what is sent to the tasks. Languages share both bounds evenly, and what a rare one
+    leaves over goes to the others. Without any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    n = max(1, rows.count())
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(n)) < documents)
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not sizes:
+        return (), (), ()
+    size = F.create_map(*(F.lit(x) for item in sizes.items() for x in item))[F.col("lang")]
+    rows = rows.where(F.pmod(F.xxhash64("text"), size) < _even_share(list(sizes.values()), documents))
     words = (rows.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry")).where("entry <> ''")
              .groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")))
     words = words.persist()
@@ -42,7 +56,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", doc
     grams = words.select("lang", "n", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda size: F.transform(
         F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(edged) - size + 1)), lambda at: F.substring(edged, at, size))))).alias("entry"))
     grams = grams.groupBy("lang", "entry").agg(F.sum("n").alias("n"))
-    top = [tuple((r.lang, r.entry, r.n) for r in t.orderBy(F.desc("n"), "entry", "lang").limit(entries).collect()) for t in (words, grams)]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
+    top = [tuple((r.lang, r.entry, r.n) for r in t.withColumn("rank", rank).where(F.col("rank") <= entries)
+                 .orderBy("rank", "lang").limit(entries).collect()) for t in (words, grams)]
     words.unpersist()
     return tuple(sorted({r[0] for r in top[0]})), top[0], top[1]
 

@@ -279,6 +279,17 @@ def test_languages_on_held_out_rows(spark):
     assert language.fit(docs.limit(0)) == ((), (), ())
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(5)
+    text = lambda syllables: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(12))
+    rows = [(k, *((text(["schu", "ung", "pfe"]), "rare") if k % 500 == 0 else (text(["ka", "lo", "mi", "re"]), "common"))) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs.where("doc_id % 1000 < 500"), documents=40, entries=300)
+    assert model[0] == ("common", "rare") and all(len(part) <= 300 for part in model[1:])
+    found = language.predict_languages(docs.where("doc_id % 1000 >= 500"), model).collect()
+    assert all(r.lang_pred == ("common", "rare")[r.doc_id % 500 == 0] for r in found)
+
+
 def test_encoding_equals_the_library(spark):
     path, rng = bpe.default_vocabulary(), random.Random(9)
     texts = [" ".join(words(50, k)) for k in range(40)] + ["", "<|endoftext|>a <|endoftext", "ΑΣ ΣΑΣ İ é ﬁ", "it's I'LL 1234 ½", "a" * 2000, "日本 🎉🏽", "\x00\x1c\x85　x"]
