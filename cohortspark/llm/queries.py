@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import bpe, decontamination, language, ngram_join, quality, secret_scan, sharding, topk, warc
+from cohortspark.llm import bpe, centroids, decontamination, language, lexical, line_rules, ngram_join, quality, secret_scan, sharding, topk, warc
 from cohortspark.session import scratch_folder
 
 
@@ -71,3 +71,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = language.predict_languages(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings after five rounds, with each vector's distance and the inertia."""
+    found = centroids.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, and whether it passes the quality rules."""
+    return line_rules.clean_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("clean_text")
+
+
+def item_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = lexical.build_index(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return lexical.search(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
