@@ -99,6 +99,22 @@ def test_graph_walk_and_similarity(spark):
     assert [r["subject_id"] for r in top.collect()] == [2, 3, 4, 5]
 
 
+@pytest.mark.parametrize("steps", [0, 1, 2, 7])
+def test_walks_by_blocks_and_by_joins_agree(spark, monkeypatch, steps):
+    rng = np.random.default_rng(steps)
+    sets = {p: [(f"c{c}", "lab") for c in rng.choice(40, rng.integers(1, 12), replace=False)] for p in range(1, 60)}
+    _, vertices, edges = small_graph(spark, sets, [*sets, 99])
+    weights = G.transition_weights(edges)
+    monkeypatch.setattr(RW, "BLOCK_EDGES", 30)
+    monkeypatch.setattr(RW, "SLICE", 7)
+    blocks = {r.id: r.score for r in RW.random_walk_scores(vertices, weights, 5, steps=steps).collect()}
+    monkeypatch.setattr(RW, "MOST_CONCEPTS", 0)
+    joins = {r.id: r.score for r in RW.random_walk_scores(vertices, weights, 5, steps=steps).collect()}
+    assert blocks == pytest.approx(joins, abs=1e-14) and len(blocks) == vertices.count()
+    alone = {r.id: r.score for r in RW.random_walk_scores(vertices, weights, 99, steps=2).collect()}
+    assert alone[99] == 0.15 and sum(alone.values()) == 0.15
+
+
 def test_walk_source_outranked_is_excluded_by_id(spark):
     own = [(f"c{i}", "diagnostic") for i in range(9)]
     pats, vertices, edges = small_graph(spark, {1: [("A", "diagnostic")], 2: [("A", "diagnostic")] + own})
