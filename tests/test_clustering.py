@@ -145,6 +145,24 @@ def test_streaming_restart_gives_identical_rows(spark, tmp_path):
     assert len(want) == 50 and {r[1] for r in want} == {0, 1, 2, 3, 4}
 
 
+def test_batches_fold_in_few_jobs(spark, tmp_path, monkeypatch):
+    import cohortspark.streaming.kmeans as module
+
+    rng = np.random.default_rng(5)
+    rows = [(f"m{i:04d}", [float(v) for v in rng.normal(size=2) + (i % 3) * 4]) for i in range(205)]
+    pts = spark.createDataFrame(rows, "patient_id string, pcs array<double>")
+    live = StreamingKMeans(spark, str(tmp_path / "live"), decay=0.99)
+    for b in range(21):
+        own = spark.createDataFrame(rows[b * 10 : b * 10 + 10], pts.schema)
+        live.apply_batch(b, own, np.array([v for _, v in rows[:3]]))
+    monkeypatch.setattr(module, "FOLD_BATCHES", 8)
+    folded = streaming_kmeans(pts, str(tmp_path / "folded"), batch_size=10, decay=0.99)
+    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, live.assignments().collect()))
+    assert len(list((tmp_path / "folded" / "model" / "centres").iterdir())) == 3
+    centres = StreamingKMeans(spark, str(tmp_path / "folded")).centres()
+    assert centres.count() == 21 * 3 and centres.select("batch").distinct().count() == 21
+
+
 def test_purity_example(spark):
     clusters = spark.createDataFrame([("a", 0), ("b", 0), ("c", 0), ("d", 1), ("e", 1), ("f", 1), ("g", 2), ("z", 2)],
                                      "patient_id string, cluster int")
