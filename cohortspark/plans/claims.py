@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.parsing import event_time, icd9_category, us_number
 from cohortspark.operators import cohort
-from cohortspark.session import scratch_folder
+from cohortspark.session import cut_lineage, scratch_folder
 from cohortspark.sources import claims
 from cohortspark.sources.tables import read_claims_as_text, read_table
+from cohortspark.sources.versions import TableVersions
 
 
 def loaded_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -122,7 +123,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def claims_event_load_job(spark: SparkSession, data_dir: str, time_pattern: str | None = None, on_error: str = "null",
                           out_dir: str | None = None) -> DataFrame:
-    """Write all claims events as one typed table and return it.
+    """Write all claims events as one typed table, in place of an earlier one in ``out_dir``, and return it.
 
     ``on_error`` says what happens to a row with an unreadable time or number: ``null`` keeps it with
     that field null, ``drop`` leaves it out, ``fail`` raises ``UnreadableEvents`` before anything is
@@ -135,30 +136,27 @@ def claims_event_load_job(spark: SparkSession, data_dir: str, time_pattern: str
         raise claims.UnreadableEvents("a time or a number of the claims tables can't be read")
     if on_error == "drop":
         events = events.where(~F.col("unreadable"))
-    path = f"{out_dir or scratch_folder(spark, 'claims-events')}/events"
     events = events.drop("unreadable")
-    events.write.parquet(path)
-    return spark.read.schema(events.schema).parquet(path)
+    tables = TableVersions(spark, out_dir or scratch_folder(spark, "claims-events")).replace({"events": events})
+    return tables.read("events", events.schema)
 
 
 def cohort_labeling_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw claims tables (as text) -> quarantined rejects, labels, and counts per label.
 
-    Rejected rows are written with their reason and never stop the job; ``out_dir``
-    must hold no earlier output. Returns the written labels.
+    Rejected rows are written with their reason and never stop the job. The three tables replace
+    those of an earlier run in ``out_dir``. Returns the written labels.
     """
-    folder = out_dir or scratch_folder(spark, "cohort-labels")
+    tables = TableVersions(spark, out_dir or scratch_folder(spark, "cohort-labels"))
     raw = read_claims_as_text(spark, data_dir)
-    claims.rejected_rows(raw).write.parquet(f"{folder}/quarantine")
     events = (
         claims.load_diagnoses(raw["encounters"], raw["encounter_dx"]),
         claims.load_labs(raw["lab_results"]),
         claims.load_medications(raw["medication_orders"]),
     )
-    cohort.phenotype_labels(cohort.patient_flags(*events)).write.parquet(f"{folder}/labels")
-    labels = spark.read.parquet(f"{folder}/labels")
-    cohort.label_counts(labels).write.parquet(f"{folder}/label_counts")
-    return labels
+    labels = cut_lineage(cohort.phenotype_labels(cohort.patient_flags(*events)))
+    tables.replace({"quarantine": claims.rejected_rows(raw), "labels": labels, "label_counts": cohort.label_counts(labels)})
+    return tables.read("labels")
 
 
 def case_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:

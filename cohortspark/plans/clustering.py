@@ -11,7 +11,7 @@ from cohortspark.operators import cohort
 from cohortspark.operators import features as FE
 from cohortspark.operators.scaling import FittedProjection, fit_projection, fit_scaler
 from cohortspark.plans.claims import loaded_events
-from cohortspark.session import scratch_folder
+from cohortspark.session import cut_lineage, scratch_folder
 from cohortspark.sources.csv_scan import load_concept_lists
 from cohortspark.streaming.kmeans import streaming_kmeans as _streaming_kmeans
 
@@ -47,7 +47,7 @@ def feature_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(features: DataFrame) -> DataFrame:
-    features = features.cache()
+    features = cut_lineage(features)
     return FE.feature_vectors(features, FE.feature_vocabulary(features))
 
 
@@ -58,8 +58,8 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Z-scores of every member. The vocabulary and the fitted scaler are kept in ``model_dir``, a new folder."""
     folder = model_dir or scratch_folder(spark, "scaler")
-    features = _union(spark, data_dir).cache()
-    vectors = FE.feature_vectors(features, _kept_vocabulary(features, folder)).cache()
+    features = cut_lineage(_union(spark, data_dir))
+    vectors = cut_lineage(FE.feature_vectors(features, _kept_vocabulary(features, folder)))
     scaler = fit_scaler(vectors)
     scaler.save(spark, f"{folder}/dimensions")
     return scaler.transform(vectors)
@@ -78,7 +78,7 @@ def projected(features: DataFrame, model_dir: str | None = None) -> DataFrame:
     """
     spark = features.sparkSession
     folder = model_dir or scratch_folder(spark, "projection")
-    features = features.cache()
+    features = cut_lineage(features)
     points, fitted = fit_projection(FE.feature_vectors(features, _kept_vocabulary(features, folder)), k=10)
     fitted.save(spark, f"{folder}/dimensions")
     return points
@@ -113,7 +113,7 @@ def new_member_projection_job(spark: SparkSession, data_dir: str, cutoff: str =
         times = times.unionByName(family.select("patient_id", "ts"))
     known = F.min("ts") < F.to_timestamp(F.lit(cutoff))
     members = times.groupBy("patient_id").agg(known.alias("known"))
-    features = FE.features_from_events(*events).join(members, "patient_id").cache()
+    features = cut_lineage(FE.features_from_events(*events).join(members, "patient_id"))
     projected(features.where("known").drop("known"), folder)
     return project_features(features.where("NOT known").drop("known"), folder)
 
@@ -121,16 +121,16 @@ def new_member_projection_job(spark: SparkSession, data_dir: str, cutoff: str =
 def cohort_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each code, test and drug is among cases, controls and others, and its mean there."""
     events = loaded_events(spark, data_dir)
-    labels = cohort.phenotype_labels(cohort.patient_flags(*events)).cache()
+    labels = cut_lineage(cohort.phenotype_labels(cohort.patient_flags(*events)))
     return FE.cohort_feature_profile(FE.features_from_events(*events), labels, cohort.label_counts(labels))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.kmeans_clusters(projected(_union(spark, data_dir)).cache())
+    return K.kmeans_clusters(projected(_union(spark, data_dir)))
 
 
 def gmm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.gmm_clusters(projected(_union(spark, data_dir)).cache())
+    return K.gmm_clusters(projected(_union(spark, data_dir)))
 
 
 def streaming_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None = None, initial_centres=None) -> DataFrame:
@@ -149,14 +149,13 @@ def clustering_purities(features: DataFrame, labels: DataFrame, work_dir: str) -
     """(algorithm, members, purity) of k-means, mixture and streaming k-means; null purity without members."""
     if features.isEmpty():
         return [(algorithm, 0, None) for algorithm in ("kmeans", "gmm", "streaming_kmeans")]
-    points = projected(features).cache()
+    points = cut_lineage(projected(features))
     runs = {
         "kmeans": K.kmeans_clusters(points),
         "gmm": K.gmm_clusters(points),
         "streaming_kmeans": _streaming_kmeans(points, work_dir),
     }
     rows = [(algorithm, *K.cluster_purity(clusters, labels).first()) for algorithm, clusters in runs.items()]
-    points.unpersist()
     return rows
 
 
@@ -167,8 +166,8 @@ def compare_clusterings(features: DataFrame, labels: DataFrame, work_dir: str, c
     Each runs on all features and on the allow-listed ones.
     """
     spark = features.sparkSession
-    features = features.cache()
-    labels = labels.cache()
+    features = cut_lineage(features)
+    labels = cut_lineage(labels)
     sets = {"all": features, "filtered": FE.filtered_features(features, codes, tests, drugs)}
     rows = []
     for set_name, feats in sets.items():
@@ -197,10 +196,10 @@ def allow_list_clustering_job(spark: SparkSession, data_dir: str, codes: str, te
 
     The files hold one code, test or drug per line. ``n`` counts the members who have such a feature.
     """
-    lists = load_concept_lists(spark, codes, tests, drugs).cache()
+    lists = cut_lineage(load_concept_lists(spark, codes, tests, drugs))
     entries = [lists.where(F.col("kind") == kind).select("name") for kind in ("dx", "lab", "med")]
     events = loaded_events(spark, data_dir)
-    labels = cohort.phenotype_labels(cohort.patient_flags(*events)).cache()
-    kept = FE.filtered_features(FE.features_from_events(*events), *entries).cache()
+    labels = cut_lineage(cohort.phenotype_labels(cohort.patient_flags(*events)))
+    kept = cut_lineage(FE.filtered_features(FE.features_from_events(*events), *entries))
     rows = clustering_purities(kept, labels, scratch_folder(spark, "allow-list-clustering"))
     return spark.createDataFrame(rows, "algorithm string, n bigint, purity double")

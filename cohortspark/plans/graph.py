@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import graph as G
 from cohortspark.operators import random_walk as RW
 from cohortspark.operators import similarity as SIM
-from cohortspark.session import scratch_folder
+from cohortspark.session import cut_lineage, scratch_folder
 from cohortspark.sources import inpatient
 from cohortspark.sources.tables import read_table
+from cohortspark.sources.versions import TableVersions
 
 
 def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +36,13 @@ class Graph:
     """Patients, latest events, vertices and edges of one data folder, built once."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.patients = load_patients(spark, data_dir).cache()
-        self.latest = latest_events(spark, data_dir).cache()
-        self.vertices = G.graph_vertices(self.patients, self.latest).cache()
-        self.edges = G.graph_edges(self.latest, self.vertices).cache()
+        self.patients = load_patients(spark, data_dir)
+        self.latest = cut_lineage(latest_events(spark, data_dir))
+        self.vertices = G.graph_vertices(self.patients, self.latest)
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return cut_lineage(G.graph_edges(self.latest, self.vertices))
 
     def weights(self) -> DataFrame:
         return G.transition_weights(self.edges)
@@ -107,23 +113,16 @@ def power_iteration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return SIM.power_iteration_clusters(Graph(spark, data_dir).neighbor_sets())
 
 
-def write_graph(vertices: DataFrame, edges: DataFrame, folder: str) -> None:
-    """Write the vertex and edge tables to ``folder``, which must not hold any yet."""
-    vertices.write.parquet(f"{folder}/vertices")
-    edges.write.parquet(f"{folder}/edges")
-
-
 def patient_graph_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load patients and events, keep the latest event per patient and concept, write the graph.
 
-    Returns each written vertex with its out-degree.
+    The vertex and edge tables replace those of an earlier run in ``out_dir``. Returns each written
+    vertex with its out-degree.
     """
-    folder = out_dir or scratch_folder(spark, "patient-graph")
     g = Graph(spark, data_dir)
-    write_graph(g.vertices, g.edges, folder)
-    vertices = spark.read.parquet(f"{folder}/vertices")
-    edges = spark.read.parquet(f"{folder}/edges")
-    return G.out_degrees(vertices, edges)
+    tables = TableVersions(spark, out_dir or scratch_folder(spark, "patient-graph"))
+    tables.replace({"vertices": g.vertices, "edges": g.edges})
+    return G.out_degrees(tables.read("vertices"), tables.read("edges"))
 
 
 def graph_similarity_job(spark: SparkSession, data_dir: str, source: int | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import sequences as SEQ
-from cohortspark.session import scratch_folder
+from cohortspark.session import cut_lineage, scratch_folder
 from cohortspark.sources import inpatient, store
 from cohortspark.sources.tables import read_table
+from cohortspark.sources.versions import TableVersions
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -53,7 +54,7 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_split_datasets(admissions: DataFrame, diagnoses_icd: DataFrame, mortality: DataFrame):
     """(code map, sequences of all splits), encoded with the one training code map in one pass."""
-    codes = SEQ.code_map(diagnoses_icd).cache()
+    codes = cut_lineage(SEQ.code_map(diagnoses_icd))
     return codes, SEQ.sequences(admissions, SEQ.visit_codes(diagnoses_icd, codes), mortality)
 
 
@@ -71,8 +72,7 @@ def mortality_dataset_job(spark: SparkSession, data_dir: str, folder: str | None
 
 def visit_batch_export_job(spark: SparkSession, data_dir: str, binary: bool = True, folder: str | None = None) -> DataFrame:
     """Write each split's training batches of padded visit-by-code matrices, and return them."""
-    path = f"{folder or scratch_folder(spark, 'visit-batches')}/batches"
     codes, seqs = build_split_datasets(*_tables(spark, data_dir))
-    batches = SEQ.visit_batches(seqs.cache(), codes.count(), binary)
-    batches.write.partitionBy("split").parquet(path)
-    return spark.read.schema(batches.schema).parquet(path).select(*batches.columns)
+    batches = SEQ.visit_batches(cut_lineage(seqs), codes.count(), binary)
+    tables = TableVersions(spark, folder or scratch_folder(spark, "visit-batches")).replace({"batches": batches}, {"batches": ("split",)})
+    return tables.read("batches", batches.schema).select(*batches.columns)

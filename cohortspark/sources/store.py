@@ -6,27 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.session import cut_lineage
+from cohortspark.sources.versions import TableVersions
 
 SEQUENCE_SCHEMA = "SUBJECT_ID bigint, visits array<array<int>>, label int, split string"
 PREDICTION_SCHEMA = "SUBJECT_ID bigint, MORTALITY double"
 
 
 def save_dataset(code_map: DataFrame, seqs: DataFrame, folder: str) -> None:
-    """Write the code map and the sequences (partitioned by split) to a new folder."""
-    code_map.write.parquet(f"{folder}/code_map")
-    seqs.write.partitionBy("split").parquet(f"{folder}/sequences")
+    """Write the code map and the sequences (partitioned by split), in place of those stored there before."""
+    TableVersions(seqs.sparkSession, folder).replace({"code_map": code_map, "sequences": seqs}, {"sequences": ("split",)})
 
 
 def load_sequences(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
     """Reload stored sequences; with ``split`` only that partition is read."""
-    df = spark.read.schema(SEQUENCE_SCHEMA).parquet(f"{folder}/sequences")
+    df = TableVersions(spark, folder).read("sequences", SEQUENCE_SCHEMA)
     if split is not None:
         df = df.where(F.col("split") == split)
     return df.select("SUBJECT_ID", "visits", "label", "split")
 
 
 def load_code_map(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/code_map")
+    return TableVersions(spark, folder).read("code_map")
 
 
 class IncompletePredictions(ValueError):

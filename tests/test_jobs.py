@@ -1,5 +1,6 @@
 """Small worked cases of jobs that take parameters or run again on new input."""
 
+import inspect
 import os
 
 import numpy as np
@@ -9,7 +10,8 @@ import pytest
 
 from cohortspark.operators import evaluation, sequences
 from cohortspark.operators.features import cohort_feature_profile
-from cohortspark.plans import claims, clustering, streams
+from cohortspark.plans import claims, clustering, graph, streams
+from cohortspark.plans import sequences as sequence_jobs
 from cohortspark.plans.claims_sql import STREAMING_EVENT_INGEST_SQL
 from cohortspark.sources.claims import UnreadableEvents
 from tests.oracle import assert_same_rows, duckdb_over
@@ -122,3 +124,21 @@ def test_area_under_curve(spark):
     scored = spark.createDataFrame([(s, y, [0.0, float(np.log(p / (1 - p)))]) for s, y, p in rows], "split string, label int, logits array<double>")
     got = {r["split"]: (r["positives"], r["auc"]) for r in evaluation.area_under_curve(scored).collect()}
     assert got == {"a": (2, 0.875), "b": (1, None)}
+
+
+@pytest.mark.parametrize("job, table", [
+    (claims.cohort_labeling_job, "lab_results"), (graph.patient_graph_job, "lab"), (sequence_jobs.mortality_dataset_job, "admissions"),
+    (sequence_jobs.dataset_store, "admissions"), (sequence_jobs.visit_batch_export_job, "admissions"), (claims.claims_event_load_job, "lab_results"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_a_second_run_replaces_the_first(spark, sf_small, tmp_path, job, table):
+    """Runs on all rows, then on fewer, into one folder: only the rows of the last run are left."""
+    fewer = tmp_path / "in"
+    fewer.mkdir()
+    for file in set(os.listdir(sf_small)) - {f"{table}.parquet"}:
+        os.symlink(os.path.join(sf_small, file), fewer / file)
+    rows = pq.read_table(os.path.join(sf_small, f"{table}.parquet"))
+    pq.write_table(rows.slice(0, rows.num_rows // 3), fewer / f"{table}.parquet")
+    out = {"out_dir" if "out_dir" in inspect.signature(job).parameters else "folder": str(tmp_path / "out")}
+    text = lambda df: sorted(map(str, df.collect()))
+    first, second = text(job(spark, sf_small, **out)), text(job(spark, str(fewer), **out))
+    assert second == text(job(spark, str(fewer))) != first

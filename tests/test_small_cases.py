@@ -8,7 +8,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from cohortspark.functions.parsing import event_time, icd9_category, us_number
 from cohortspark.operators import cohort, graph as G, random_walk as RW, sequences as SEQ, similarity as SIM
@@ -220,8 +219,9 @@ def test_sequences_worked_example(spark, tmp_path):
     assert batches == {1: (0, 0, 2, 2), 2: (0, 0, 1, 1)}
     folder = str(tmp_path / "store")
     store.save_dataset(codes, seqs, folder)
-    with pytest.raises(AnalysisException):  # earlier output is never replaced
-        store.save_dataset(codes.limit(0), seqs.limit(0), folder)
+    store.save_dataset(codes, seqs.where("SUBJECT_ID = 2"), folder)  # a second run replaces the first
+    assert store.load_sequences(spark, folder).count() == 1
+    store.save_dataset(codes, seqs, folder)
     assert store.load_sequences(spark, folder).count() == 2
     assert [r["SUBJECT_ID"] for r in store.load_sequences(spark, folder, "test").collect()] == [2]
 
