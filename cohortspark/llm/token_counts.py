@@ -9,7 +9,9 @@ on the way up.
 from __future__ import annotations
 
 from collections.abc import Iterator
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,46 +23,70 @@ from tokenizers import Tokenizer
 from cohortspark.session import ship_package
 
 LEAF = 32  # pre-tokens of a new leaf
-KNOWN = 500_000  # pre-tokens whose counts one task remembers
+KNOWN = 1_000_000  # pre-tokens whose counts one task remembers at least; twice as many at most
+TEXT_AT_ONCE = 1 << 22  # characters whose new pre-tokens are encoded together
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+ASCII_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")  # the same, faster
 CONTEXT = 2  # characters after a pre-token that can decide where it ends
 
 Edit = tuple[int, int, str]
 
 
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text."""
+    return _pattern(text).findall(text)
+
+
+def _pattern(text: str) -> re.Pattern | regex.Pattern:
+    return ASCII_SPLIT if text.isascii() else SPLIT
+
+
 class TokenCounter:
-    """Counts the tokens of pre-tokens with a byte-level vocabulary, remembering what it has met."""
+    """Counts the tokens of pre-tokens with a byte-level vocabulary, remembering what it has met lately."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary characters
         self.known: dict[str, int] = {}
+        self.older: dict[str, int] = {}
+
+    def learn(self, pieces: set[str]) -> None:
+        """Make sure that all ``pieces`` are known. Of the others, those not met for longest are forgotten."""
+        new = pieces.difference(self.known)
+        if not new:
+            return
+        if len(self.known) + len(new) > KNOWN and len(self.known) > len(pieces):
+            self.known, self.older = {}, self.known
+            new = pieces
+        kept = new.intersection(self.older)
+        self.known.update((piece, self.older[piece]) for piece in kept)
+        fresh = list(new - kept)
+        self.known.update(zip(fresh, (len(e.ids) for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
 
     def counts(self, pieces: list[str]) -> list[int]:
-        if len(self.known) > KNOWN:
-            self.known.clear()
-        if new := list(set(pieces).difference(self.known)):
-            self.known.update(zip(new, (len(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return list(map(self.known.__getitem__, pieces))
+        try:
+            return list(map(self.known.__getitem__, pieces))
+        except KeyError:
+            self.learn(set(pieces))
+            return list(map(self.known.__getitem__, pieces))
 
 
-def leaves(text: str, counter: TokenCounter) -> list[list[int]]:
+def leaves(pieces: list[str], counter: TokenCounter) -> np.ndarray:
     """Characters and tokens of each run of ``LEAF`` pre-tokens."""
-    pieces = SPLIT.findall(text)
     counts = np.array([list(map(len, pieces)), counter.counts(pieces)], np.int64)
-    return np.add.reduceat(counts, np.arange(0, len(pieces), LEAF), axis=1).T.tolist() if pieces else []
+    return np.add.reduceat(counts, np.arange(0, len(pieces), LEAF), axis=1).T if pieces else np.zeros((0, 2), np.int64)
 
 
 class CountTree:
     """Sums of characters and tokens over the leaves of one text; node 1 is the root."""
 
-    def __init__(self, text: str, counter: TokenCounter) -> None:
-        self._build(leaves(text, counter))
+    def __init__(self, pieces: list[str], counter: TokenCounter) -> None:
+        self._build(leaves(pieces, counter))
 
-    def _build(self, leaves: list[list[int]]) -> None:
+    def _build(self, leaves: np.ndarray) -> None:
         self.width = 1 << max(0, len(leaves) - 1).bit_length()
         self.sums = np.zeros((2 * self.width, 2), np.int64)
-        if leaves:
+        if len(leaves):
             self.sums[self.width : self.width + len(leaves)] = leaves
         for level in range(self.width.bit_length() - 1, 0, -1):
             a, b = 1 << (level - 1), 1 << level
@@ -91,14 +117,14 @@ class CountTree:
         """Replace text[start:end] by ``new``; returns the new text and how many characters were encoded again."""
         after = text[:start] + new + text[end:]
         if not self.sums[1, 0] or not after:
-            self._build(leaves(after, counter))
+            self._build(leaves(split(after), counter))
             return after, len(after)
         # a pre-token may end where it does because of the characters that follow it
         first, begin = self.leaf_at(max(0, start - CONTEXT))
         last, last_start = self.leaf_at(max(start, end - 1))
         bound, shift = last_start + int(self.sums[last, 0]), len(new) - (end - start)
         pieces, at, leaf = [], begin, last
-        for m in SPLIT.finditer(after, begin):
+        for m in _pattern(after).finditer(after, begin):
             if at >= end + shift and at == bound + shift:
                 break  # in step with an old leaf again
             pieces.append(m[0])
@@ -106,8 +132,12 @@ class CountTree:
             while at > bound + shift and leaf + 1 < 2 * self.width and self.sums[leaf + 1 :, 0].any():
                 leaf += 1
                 bound += int(self.sums[leaf, 0])
-        tokens = sum(counter.counts(pieces))
-        self.put(first, at - begin, tokens)
+        if len(pieces) > 2 * LEAF:  # a long insertion gets leaves of its own, so that later edits in it stay cheap
+            old = self.sums[self.width :]
+            new_leaves = np.concatenate((old[: first - self.width], leaves(pieces, counter), old[leaf + 1 - self.width :]))
+            self._build(new_leaves[new_leaves[:, 0] > 0])
+            return after, at - begin
+        self.put(first, at - begin, sum(counter.counts(pieces)))
         for node in range(first + 1, leaf + 1):
             self.put(node, 0, 0)
         return after, at - begin
@@ -134,7 +164,15 @@ def count_after_edits(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(definition.value)
         for batch in batches:
-            rows = [edited(t.as_py() or "", e.as_py() or [], counter) for t, e in zip(batch.column(1), batch.column(2))]
+            texts, edits, rows = [t or "" for t in batch.column(1).to_pylist()], batch.column(2).to_pylist(), []
+            while len(rows) < len(texts):
+                first, last, size = len(rows), len(rows), 0
+                while last < len(texts) and (last == first or size + len(texts[last]) <= TEXT_AT_ONCE):
+                    size += len(texts[last])
+                    last += 1
+                pieces = [split(text) for text in texts[first:last]]
+                counter.learn(set(chain.from_iterable(pieces)))
+                rows += [edited(text, own, e or [], counter) for text, own, e in zip(texts[first:last], pieces, edits[first:last])]
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 4))],
                                   ["id", "n_tokens", "n_tokens_edited", "chars_edited", "chars_encoded"])
 
@@ -143,8 +181,8 @@ def count_after_edits(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
             .withColumnRenamed("id", id_col))
 
 
-def edited(text: str, edits: list[dict | None], counter: TokenCounter) -> tuple[int, int, int, int]:
-    tree = CountTree(text, counter)
+def edited(text: str, pieces: list[str], edits: list[dict | None], counter: TokenCounter) -> tuple[int, int, int, int]:
+    tree = CountTree(pieces, counter)
     before, encoded = tree.tokens, 0
     for e in edits:
         if e and None not in (start := e["start"], end := e["end"], new := e["text"]):

@@ -306,16 +306,21 @@ def test_token_counts_follow_edits(spark):
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(1)
     with open(path, encoding="utf-8") as file:
         counter = token_counts.TokenCounter(file.read())
-    letters = [*"ab c  \n\n'sté 12.,!?  ", "'ll", "<|endoftext|>"]
+    letters = [*"ab c  \n\n'st 12.,!?  \x1c\x1f\x0b", "'ll", "<|endoftext|>"]
     some = lambda n: "".join(rng.choices(letters, k=n))
-    for _ in range(400):
+    for turn in range(400):
+        letters += ["é"] * (turn == 200)  # plain ASCII first
         text = some(rng.choice([0, 1, 5, 60, 900]))
-        tree = token_counts.CountTree(text, counter)
+        tree = token_counts.CountTree(token_counts.split(text), counter)
         for _ in range(5):
             start = rng.randint(0, len(text))
             text, _ = tree.edit(text, start, min(len(text), start + rng.choice([0, 1, 90])), some(rng.choice([0, 1, 80])), counter)
             assert tree.tokens == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
     long = " ".join(words(5000, 3))
-    assert token_counts.edited(long, [{"start": 900, "end": 905, "text": "new"}, None, {"start": None, "end": 1, "text": ""}], counter)[3] < 1000
+    assert token_counts.edited(long, token_counts.split(long), [{"start": 900, "end": 905, "text": "new"}, None, {"start": None, "end": 1, "text": ""}], counter)[3] < 1000
+    tree = token_counts.CountTree(token_counts.split(long), counter)
+    longer, _ = tree.edit(long, 700, 700, " ".join(words(80_000, 4)), counter)  # an edit inside a long insertion stays cheap
+    longer, again = tree.edit(longer, 200_000, 200_001, "é", counter)
+    assert again < 1000 and tree.tokens == len(counter.tokenizer.encode(longer, add_special_tokens=False).ids)
     rows = spark.createDataFrame([(1, None, None), (2, "a b", [(9, 99, " c")])], "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>")
     assert [tuple(r) for r in token_counts.count_after_edits(rows, path).collect()] == [(1, 0, 0, 0, 0), (2, 2, 3, 5, 5)]
