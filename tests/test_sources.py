@@ -55,3 +55,19 @@ def test_streaming_kmeans_from_a_file_stream(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(tuple(r) for r in model.assignments().collect()) == want
+
+
+def test_stored_encounters_join_without_a_shuffle(spark, data_root, tmp_path):
+    from cohortspark.sources.bucketed import load_stored_diagnoses, store_encounters
+    from cohortspark.sources.claims import load_diagnoses
+
+    tables = [spark.read.parquet(os.path.join(data_root, "odd", f"{t}.parquet")) for t in ("encounters", "encounter_dx")]
+    store_encounters(*tables, "bucketed_claims", 4, str(tmp_path / "store"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of full size
+    try:
+        stored = load_stored_diagnoses(spark, "bucketed_claims")
+        assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, stored.collect())) == sorted(map(str, load_diagnoses(*tables).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
