@@ -77,12 +77,15 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows without words have no duplicates and all stay. ``docs`` must give the same rows in the same
     order whenever it is read, as files do.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    classes = ngram_jaccard_components(numbered, "_row", text_col, percent).select("_row", "component_id")
-    names = numbered.select("_row", F.col(id_col).alias("id"))
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    classes = ngram_jaccard_components(numbered, row, text_col, percent).select(F.col(row).alias("_row"), "component_id")
+    names = numbered.select(F.col(row).alias("_row"), F.col(id_col).alias("id"))
     first = (classes.join(names, "_row").groupBy("component_id")
-             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first")).select("first._row"))
-    return numbered.join(first, "_row").select(*docs.columns)
+             .agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row")).alias("first")).select(F.col("first._row").alias(row)))
+    return numbered.join(first, row).select(*docs.columns)
 
 
 def _attributes(batches: Batches) -> Batches:
