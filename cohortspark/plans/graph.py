@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.operators import affinity
 from cohortspark.operators import graph as G
 from cohortspark.operators import random_walk as RW
 from cohortspark.operators import similarity as SIM
@@ -110,7 +111,7 @@ def jaccard_top_k_all_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_iteration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of all listed patients by the Jaccard similarity of their concepts."""
-    return SIM.power_iteration_clusters(Graph(spark, data_dir).neighbor_sets())
+    return affinity.power_iteration_clusters(Graph(spark, data_dir).neighbor_sets())
 
 
 def patient_graph_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

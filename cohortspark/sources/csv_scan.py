@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.sources.quoted_lines import quoted_records
+
 
 def view_name_for(path: str) -> str:
     """The path's last component with a trailing .csv removed (encounters.csv -> encounters)."""
@@ -18,14 +20,18 @@ def csv_table_scan(spark: SparkSession, path: str, name: str | None = None, mult
     """Read a headed CSV export as text columns, drop malformed lines, register a temp view.
 
     Every column is parsed even if a query needs few: only then does Spark see that a line has too
-    many or too few fields. ``multi_line`` accepts line breaks inside quotes, but such a file can't
-    be split over several tasks.
+    many or too few fields. ``multi_line`` accepts line breaks inside quotes. Such files are also read by
+    several tasks, after one more scan that counts their quotes (see ``quoted_records``).
     """
-    header = spark.read.options(header=True, multiLine=multi_line).csv(path).columns
+    header = spark.read.options(header=True, multiLine=multi_line, escape='"').csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header)
-    table = spark.read.schema(schema).options(
-        header=True, mode="DROPMALFORMED", escape='"', columnPruning=False, multiLine=multi_line
-    ).csv(path)
+    if multi_line:
+        malformed = "_malformed_record"
+        options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": malformed}
+        fields = F.from_csv("record", f"{schema}, `{malformed}` string", options).alias("fields")
+        table = quoted_records(spark, path).select(fields).select("fields.*").where(F.col(malformed).isNull()).drop(malformed)
+    else:
+        table = spark.read.schema(schema).options(header=True, mode="DROPMALFORMED", escape='"', columnPruning=False).csv(path)
     table.createOrReplaceTempView(name or view_name_for(path))
     return table
 

@@ -11,6 +11,7 @@ import pytest
 
 from cohortspark.functions.parsing import event_time, icd9_category, us_number
 from cohortspark.operators import cohort, graph as G, random_walk as RW, sequences as SEQ, similarity as SIM
+from cohortspark.operators.affinity import bucket_places, power_iteration_clusters
 from cohortspark.sources import store
 
 
@@ -187,10 +188,29 @@ def test_power_iteration_separates_groups_and_keeps_isolated_patients(spark):
     groups = {1: [1, 2, 3], 2: [4, 5, 6, 7]}
     rows = [(p, [100 * g + c for c in range(10)] + [1000 + p], 11) for g, own in groups.items() for p in own]
     sets = spark.createDataFrame(rows + [(8, [], 0), (9, [5000], 1)], "subject_id bigint, concepts array<bigint>, n int")
-    got = {r["subject_id"]: r["cluster"] for r in SIM.power_iteration_clusters(sets, k=2, max_iter=10).collect()}
+    got = {r["subject_id"]: r["cluster"] for r in power_iteration_clusters(sets, k=2, max_iter=10).collect()}
     assert [got[p] for p in range(1, 10)] == [0, 0, 0, 1, 1, 1, 1, 2, 2]
 
 
+def test_power_iteration_finds_planted_groups_of_unequal_size(spark):
+    rng = np.random.default_rng(4)
+    group = rng.choice(3, 900, p=[0.6, 0.3, 0.1])
+    # two thirds of a set come from its group's own forty concepts, the others from two hundred common ones
+    rows = [(i, [int(c) for c in np.r_[1000 * (g + 1) + rng.choice(40, 20, False), rng.choice(200, 10, False)]], 30)
+            for i, g in enumerate(group)]
+    sets = spark.createDataFrame(rows, "subject_id bigint, concepts array<bigint>, n int")
+    got = {r["subject_id"]: r["cluster"] for r in power_iteration_clusters(sets, k=3).collect()}
+    counts = np.zeros((3, 4), int)
+    np.add.at(counts, (group, [got[i] for i in range(900)]), 1)
+    assert counts.max(axis=0).sum() >= 890 and len(set(counts.argmax(axis=1))) == 3
+
+
+def test_common_buckets_estimate_similarity():
+    a, b = np.arange(100), np.arange(20, 120)  # 80 of 120 concepts in common
+    places = np.vstack([bucket_places(np.r_[a, b], np.array([0, 100]), seed) for seed in range(40)])
+    assert np.mean(places[::2] == places[1::2]) == pytest.approx((80 / 120) ** 2, abs=0.03)
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_transition_weights_with_a_very_common_concept(spark, hot):
     pairs = [(p, 1000 + c) for p in range(60) for c in range(p % 4 + 1)] + [(p, 2000) for p in range(60) if hot]

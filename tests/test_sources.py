@@ -1,13 +1,17 @@
 """Allow-list files, allow-list filtering, and streaming k-means fed by a real stream."""
 
+import csv
+import io
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cohortspark.operators.features import filtered_features
-from cohortspark.sources.csv_scan import load_concept_list, view_name_for
+from cohortspark.sources.csv_scan import csv_table_scan, load_concept_list, view_name_for
 from cohortspark.streaming.kmeans import StreamingKMeans, streaming_kmeans
 
 
@@ -71,3 +75,28 @@ def test_stored_encounters_join_without_a_shuffle(spark, data_root, tmp_path):
         assert sorted(map(str, stored.collect())) == sorted(map(str, load_diagnoses(*tables).collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("part_bytes", [40, 700, 1 << 20])
+def test_quoted_line_breaks_are_read_by_several_tasks(spark, tmp_path, part_bytes):
+    draw = random.Random(part_bytes)
+    word = lambda: "".join(draw.choice('ab ,"\n\n') for _ in range(draw.choice([1, 3, 8, 60]))).strip() or "x"
+    rows, folder = [], tmp_path / "notes.csv"
+    folder.mkdir()
+    for number in range(3):
+        own = [[f"{number}-{i}", word(), word()] for i in range(120)]
+        text = io.StringIO()
+        writer = csv.writer(text, lineterminator="\r\n" if number == 1 else "\n")
+        writer.writerows([["id", "two\nlines", "note"], *own])
+        writer.writerows([["too", "few"], ["one", "too", "many", "fields"]])  # malformed on purpose
+        (folder / f"{number}.csv").write_text(text.getvalue(), newline="")
+        rows += own
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(part_bytes))
+    try:
+        table = csv_table_scan(spark, str(folder), multi_line=True)
+        assert table.columns == ["id", "two\nlines", "note"]
+        assert sorted(map(list, table.collect())) == sorted(rows)
+        assert sorted(r.id for r in spark.table("notes").select("id").collect()) == sorted(r[0] for r in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
