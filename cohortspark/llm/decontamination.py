@@ -3,7 +3,8 @@
 The benchmark is indexed by its three-word shingles, weighted by BM25 and scaled so that an item
 scores 1 against itself. Every passage of every document queries the index with block-max WAND, which
 skips items and blocks that cannot reach the threshold. For each item found, question and answer
-are then compared with the whole document.
+are then compared with the whole document. Case and the marks of sentences make no difference, signs
+of arithmetic do.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ ITEMS = 20_000  # items of one index, which is sent to all tasks; more items tak
 K1, B = 1.2, 0.75
 PIECE = 1 << 22  # bytes of text searched at a time
 
+MARKS = r"""[.,;:!?"'()\[\]…“”„‘’«»‹›。，、！？：；]"""  # of sentences; they part words and are otherwise ignored
+
 Item = tuple[int, str]
 
 
@@ -40,8 +43,13 @@ def grams(words: np.ndarray) -> np.ndarray:
     return mix(words[:n] + mix(words[1 : n + 1] + mix(words[2 : n + 2])))
 
 
+def _plain(column: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces in place of the marks of sentences."""
+    return pc.replace_substring_regex(pc.utf8_lower(column), MARKS, " ")
+
+
 def _words(text: str) -> np.ndarray:
-    data, bounds = string_buffers(pc.utf8_lower(pa.array([text], pa.string())))
+    data, bounds = string_buffers(_plain(pa.array([text], pa.string())))
     return word_hashes(data, bounds)[0]
 
 
@@ -57,7 +65,9 @@ class ItemIndex:
             # the answer is what follows the last line end or question mark; else the second half
             head = max(text.rstrip().rfind("\n"), text.rstrip().rfind("?")) + 1
             cut = len(_words(text[:head])) if head and GRAM <= len(_words(text[head:])) else len(words) // 2
-            self.parts.append((np.unique(grams(words[:cut])), np.unique(grams(words[cut:]))))
+            # a part too short for a shingle is judged by the whole item
+            parts = [part if len(part) >= GRAM else words for part in (words[:cut], words[cut:])]
+            self.parts.append((np.unique(grams(parts[0])), np.unique(grams(parts[1]))))
             for at in range(0, max(1, len(words) - GRAM + 1), SEGMENT - GRAM + 1):
                 if len(own := grams(words[at : at + SEGMENT])):
                     owners.append(item)
@@ -121,7 +131,7 @@ class ItemIndex:
 
 def leaks(column: pa.Array, index: ItemIndex, least: float, overlap: float) -> Iterator[tuple[int, int, float, float]]:
     """(row, item, question overlap, answer overlap) of the items that rows of a string array hold."""
-    data, bounds = string_buffers(pc.utf8_lower(column))
+    data, bounds = string_buffers(_plain(column))
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PIECE, "right")) - 1)

@@ -13,6 +13,7 @@ from collections import defaultdict
 from urllib.parse import quote
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -245,10 +246,45 @@ def test_smallest_capacity_equals_brute_force(spark):
             return used <= shards
 
         want = next(c for c in range(max(sizes), sum(sizes) + 1) if fits(c))
-        row = spark.createDataFrame([([(k, s) for k, s in enumerate(sizes)],)], "cells array<struct<cell:int,size:bigint>>")
+        row = spark.createDataFrame([([(k, s, True) for k, s in enumerate(sizes)],)], "cells array<struct<cell:bigint,size:bigint,whole:boolean>>")
         assert row.select(sharding.smallest_capacity(row.cells, shards)).first()[0] == want
 
 
+@pytest.mark.parametrize("groups,shards,cell_bits,finer_bits", [(40_000, 24, 14, 10), (3_000, 7, 4, 2), (300, 40, 3, 3)])
+def test_capacity_is_the_smallest_for_single_groups(spark, monkeypatch, groups, shards, cell_bits, finer_bits):
+    monkeypatch.setattr(sharding, "CELL_BITS", cell_bits)
+    monkeypatch.setattr(sharding, "FINER_BITS", finer_bits)
+    rng = np.random.default_rng(groups)
+    hashes = rng.integers(-(1 << 63), 1 << 63, groups)
+    sizes = (rng.pareto(1.2, groups) * 50 + 8).astype(np.int64)
+    sizes[rng.integers(groups)] = sizes.sum() // (2 * shards)  # one common text
+    capacity, cuts = sharding.find_cuts(spark.createDataFrame(pd.DataFrame({"hash": hashes, "size": sizes})), shards)
+    order = np.argsort(hashes)
+    ends = np.cumsum(sizes[order])
+
+    def fits(limit):
+        at = 0
+        for _ in range(shards):
+            at = np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")
+        return at == groups
+
+    low, high = int(sizes.max()), int(ends[-1])
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    filled = np.bincount(np.searchsorted(cuts, hashes, "right"), sizes, shards)
+    assert capacity == low and filled.max() <= capacity and len(filled) == shards
+
+
+def test_leaks_are_found_without_their_punctuation(spark):
+    item = "Which river, the longest of its country, flows through three lakes? It is the Varn, not the Osk; both rise in the north."
+    plain = "".join(c for c in item if c not in ",.?;")
+    texts = [f"some words before {plain} and after", f"({item.upper()})", "which river is the longest of its country", "3 + 4 is seven, said the old man", "3 - 4 is seven, said the old man"]
+    docs = spark.createDataFrame([(k, t, "k", 0) for k, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(1, item), (2, "3 + 4 is seven")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(0, 1), (1, 1), (3, 2)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a", "é<p>"), (2, "http://b\nx", "é<p>"), (3, None, None), (4, "http://c", "x" * 200_000), (4, "http://c", "x" * 200_000), (None, "u", "lone")]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path))
