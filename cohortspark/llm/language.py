@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.session import ship_package
@@ -35,13 +35,12 @@ def _even_share(sizes: list[int], total: int) -> int:
     return max(sizes)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = 5_000, entries: int = 100_000) -> Model:
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", documents: int = 5_000) -> Model:
     """Word and n-gram counts per language from rows that have both a text and a language.
 
-    The model is fitted on about ``documents`` rows, picked by a hash of the text, and keeps
-    ``entries`` (language, word) and (language, n-gram) counts, the most frequent of each language;
-    both bound what is sent to the tasks. Languages share both bounds evenly, and what a rare one
-    leaves over goes to the others. Without any labelled row the model knows no language.
+    The model is fitted on about ``documents`` rows, picked by a hash of the text, and keeps all their
+    counts. Languages share this number evenly, and what a rare one leaves over goes to the others.
+    Without any labelled row the model knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -56,11 +55,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", doc
     grams = words.select("lang", "n", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda size: F.transform(
         F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(edged) - size + 1)), lambda at: F.substring(edged, at, size))))).alias("entry"))
     grams = grams.groupBy("lang", "entry").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
-    top = [tuple((r.lang, r.entry, r.n) for r in t.withColumn("rank", rank).where(F.col("rank") <= entries)
-                 .orderBy("rank", "lang").limit(entries).collect()) for t in (words, grams)]
+    counts = [tuple(sorted((r.lang, r.entry, r.n) for r in t.collect())) for t in (words, grams)]
     words.unpersist()
-    return tuple(sorted({r[0] for r in top[0]})), top[0], top[1]
+    return tuple(sorted({r[0] for r in counts[0]})), counts[0], counts[1]
 
 
 class WordScorer:
@@ -68,7 +65,7 @@ class WordScorer:
 
     def __init__(self, model: Model) -> None:
         self.languages, words, grams = model
-        self.words, self.grams = self._shares(words), self._shares(grams)
+        (self.words, self.word_shares), (self.grams, self.gram_shares) = self._shares(words), self._shares(grams)
         self.letters = regex.compile(r"\p{L}+").findall
         self._forget()
 
@@ -76,7 +73,8 @@ class WordScorer:
         self.known: dict[str, int] = {}
         self.scores = np.zeros((1024, len(self.languages)), np.float32)
 
-    def _shares(self, counts: tuple) -> dict[str, np.ndarray]:
+    def _shares(self, counts: tuple) -> tuple[dict[str, int], np.ndarray]:
+        """The row of each entry, and the rows."""
         place = {lang: k for k, lang in enumerate(self.languages)}
         names = {entry: k for k, entry in enumerate(dict.fromkeys(c[1] for c in counts))}
         table = np.full((len(names), len(place)), 0.5)
@@ -85,16 +83,16 @@ class WordScorer:
                 table[names[entry], place[lang]] += n
         table = np.log(table / table.sum(0)) if len(names) else table
         table -= np.logaddexp.reduce(table, axis=1, keepdims=True) if table.size else 0
-        return dict(zip(names, table))
+        return names, table
 
     def score(self, word: str) -> np.ndarray:
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.word_shares[known]
         for size in range(min(LONGEST, len(word) + 2), 0, -1):
             edged = f"<{word}>" if size > 1 else word  # an edge alone tells nothing
             found = [self.grams[g] for at in range(len(edged) - size + 1) if (g := edged[at : at + size]) in self.grams]
             if found:
-                return np.mean(found, axis=0)
+                return self.gram_shares[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:

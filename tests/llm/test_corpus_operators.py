@@ -320,8 +320,10 @@ def test_rare_languages_are_learned(spark):
     text = lambda syllables: " ".join("".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(12))
     rows = [(k, *((text(["schu", "ung", "pfe"]), "rare") if k % 500 == 0 else (text(["ka", "lo", "mi", "re"]), "common"))) for k in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language.fit(docs.where("doc_id % 1000 < 500"), documents=40, entries=300)
-    assert model[0] == ("common", "rare") and all(len(part) <= 300 for part in model[1:])
+    model = language.fit(docs.where("doc_id % 1000 < 500"), documents=40)
+    assert model[0] == ("common", "rare")
+    learned = {lang: sum(n for own, _, n in model[1] if own == lang) / 12 for lang in model[0]}  # documents of twelve words
+    assert 1 <= learned["rare"] <= 4 and 20 <= learned["common"] <= 60 and all(n > 0 for *_, n in model[2])
     found = language.predict_languages(docs.where("doc_id % 1000 >= 500"), model).collect()
     assert all(r.lang_pred == ("common", "rare")[r.doc_id % 500 == 0] for r in found)
 
