@@ -58,9 +58,9 @@ class TokenCounter:
         if len(self.known) + len(new) > KNOWN and len(self.known) > len(pieces):
             self.known, self.older = {}, self.known
             new = pieces
-        kept = new.intersection(self.older)
-        self.known.update((piece, self.older[piece]) for piece in kept)
-        fresh = list(new - kept)
+        kept = {piece: self.older[piece] for piece in new if piece in self.older}  # looks up the new ones only
+        self.known.update(kept)
+        fresh = list(new.difference(kept))
         self.known.update(zip(fresh, (len(e.ids) for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
 
     def counts(self, pieces: list[str]) -> list[int]:

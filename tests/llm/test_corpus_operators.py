@@ -362,3 +362,14 @@ def test_token_counts_follow_edits(spark):
     assert again < 1000 and tree.tokens == len(counter.tokenizer.encode(longer, add_special_tokens=False).ids)
     rows = spark.createDataFrame([(1, None, None), (2, "a b", [(9, 99, " c")])], "doc_id long, text string, edits array<struct<start:int,end:int,text:string>>")
     assert [tuple(r) for r in token_counts.count_after_edits(rows, path).collect()] == [(1, 0, 0, 0, 0), (2, 2, 3, 5, 5)]
+
+
+def test_new_words_are_learned_without_a_walk_through_the_known_ones():
+    class Memory(dict):
+        def __iter__(self):
+            raise AssertionError("all that was met before is read again")
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    counter.older = Memory({"one": 1, " two": 7})
+    assert counter.counts(["one", " two", " three"]) == [1, 7, 1] and set(counter.known) == {"one", " two", " three"}
