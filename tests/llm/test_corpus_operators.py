@@ -73,6 +73,16 @@ def test_near_duplicates_in_several_blocks(spark, monkeypatch):
     assert {r.doc_id: r.n_links for r in found} == want
 
 
+def test_more_shingles_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 100)
+    dealt, supported = [], ngram_join._supported
+    monkeypatch.setattr(ngram_join, "_supported", lambda texts, parts: dealt.append(parts) or supported(texts, parts))
+    texts = [" ".join(words(204, k % 15)) for k in range(20)]
+    found = ngram_join.ngram_jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id, r.n_links) for r in found} == {(k, k % 15, int(k % 15 < 5)) for k in range(20)}
+    assert dealt == [40]
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for n in [1, 2, 4, 5, 9, 30, 200, 1500] * 6:
