@@ -212,3 +212,24 @@ def test_comparison_takes_allow_lists_from_files(spark, sf_small, tmp_path):
 def test_evaluation_job_writes_the_comparison(spark, data_root):
     rows = clustering.clustering_evaluation_job(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len(rows) == 6 and all(r["purity"] >= 1 / 3 for r in rows)
+
+
+def test_components_take_one_pass_over_the_rows(spark, monkeypatch):
+    from cohortspark.operators import scaling
+
+    rng = np.random.default_rng(8)
+    dense = rng.poisson(0.4, (300, 70)) * rng.uniform(1, 9, 70)
+    dense[:5] = 0  # rows without a cell
+    rows = [(f"p{k}", 70, np.flatnonzero(r).tolist(), r[r > 0].tolist()) for k, r in enumerate(dense)]
+    vectors = spark.createDataFrame(rows, "patient_id string, size int, indices array<int>, values array<double>")
+    monkeypatch.setattr(scaling, "PAIRS_AT_ONCE", 500)
+    n, scaler = scaling._fit(vectors)
+    assert np.allclose(scaling.covariance(vectors, n, scaler), np.corrcoef(dense.T), atol=1e-12)
+    passes = []
+    by_cells = scaling.covariance_times
+    monkeypatch.setattr(scaling, "covariance_times", lambda *a: passes.append(1) or by_cells(*a))
+    _, once = scaling.fit_projection(vectors)
+    assert not passes
+    monkeypatch.setattr(scaling, "MATRIX_NUMBERS", 0)
+    _, stepwise = scaling.fit_projection(vectors)
+    assert passes and np.allclose(once.components, stepwise.components, atol=1e-6)
