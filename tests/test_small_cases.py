@@ -169,6 +169,7 @@ def test_minhash_pairs_meet_error_bounds(spark):
 @pytest.mark.parametrize("n,vocab,k", [(30, 10, 10), (90, 8, 3)])
 def test_top_k_all_patients_equals_brute_force(spark, n, vocab, k, monkeypatch):
     monkeypatch.setattr(SIM, "PAIR_BLOCK", 4)  # several tiles in a block, the last one short
+    monkeypatch.setattr(SIM, "RARE", 2)
     rows, sets = random_sets(spark, n, vocab, 3)
     truth = brute(rows)
     every = {(r["id1"], r["id2"]): r["similarity"] for r in SIM.all_pairs(sets).collect()}
