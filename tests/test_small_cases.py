@@ -157,6 +157,19 @@ def test_threshold_join_equals_brute_force(spark, threshold):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+@pytest.mark.parametrize("join", [SIM.similar_pairs])
+def test_only_candidates_that_can_match_are_kept(spark, join, monkeypatch):
+    rng = np.random.default_rng(2)
+    sets = [[int(c) for c in rng.choice(60, 20, False)] for _ in range(300)]  # alike by chance, at about 0.2
+    rows = [(i, sorted(c), len(c)) for i, c in enumerate(sets + sets[:3] + sets[:3])]  # three sets that come three times
+    truth, kept, verify = brute(rows), [], SIM._verified
+    monkeypatch.setattr(SIM, "_verified", lambda found, distinct: kept.append(found.count()) or verify(found, distinct))
+    got = {(r["id1"], r["id2"]) for r in join(spark.createDataFrame(rows, "subject_id bigint, concepts array<bigint>, n int")).collect()}
+    high = {pair for pair, similarity in truth.items() if similarity >= 0.6}
+    assert len(high) >= 9 and high <= got and all(truth[pair] >= 0.4 for pair in got)
+    assert kept[0] < 0.05 * len(truth)
+
+
 def test_minhash_pairs_meet_error_bounds(spark):
     rows, sets = random_sets(spark, 120, 12, 5)
     truth = brute(rows)
