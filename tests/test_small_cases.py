@@ -157,7 +157,7 @@ def test_threshold_join_equals_brute_force(spark, threshold):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
-@pytest.mark.parametrize("join", [SIM.similar_pairs])
+@pytest.mark.parametrize("join", [SIM.similar_pairs, SIM.approx_similar_pairs])
 def test_only_candidates_that_can_match_are_kept(spark, join, monkeypatch):
     rng = np.random.default_rng(2)
     sets = [[int(c) for c in rng.choice(60, 20, False)] for _ in range(300)]  # alike by chance, at about 0.2
