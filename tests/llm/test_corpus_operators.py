@@ -14,6 +14,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -118,6 +119,18 @@ def test_quality_ranking_on_held_out_rows(spark):
     assert quality.keep_good(odd_docs(spark), alike).count() == 9
 
 
+def test_quality_ranking_learns_from_every_labelled_row(spark, monkeypatch):
+    texts = [(" ".join(words(30 + k % 50, k)) + "!" * (k % 3), int(k % 100 > 0)) for k in range(300)]
+    rows = spark.createDataFrame(texts, "text string, quality int")
+    ranking = quality.fit_ranking(rows, group_rows=40)  # 8 groups share 3 poor documents
+    x, good = quality.text_features(pa.array([t for t, _ in texts])), np.array([q for _, q in texts])
+    assert ranking.cut == pytest.approx(np.quantile(ranking.strengths(x), 1 - good.mean()))
+    seen = []
+    monkeypatch.setattr(quality, "_quantile", lambda measured, *rest: seen.append(measured.count()) or 0.0)
+    quality.fit_ranking(rows, group_rows=40)
+    assert seen == [300]
+
+
 @pytest.mark.parametrize("wrap", [
     lambda s: quote(s, safe=""),
     lambda s: base64.b64encode(s.encode()).decode(),
