@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from cohortspark.functions.parsing import event_time
 from cohortspark.plans import claims, graph, sequences
+from cohortspark.sources.claims import load_diagnoses, load_labs, load_medications
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow")
 CROSS_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -36,3 +38,32 @@ def test_cases_need_no_labs(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert "lab_results" not in plan_of(claims.case_cohort(spark, folder))
     assert "lab_results" not in plan_of(claims.case_path_counts(spark, folder))
+
+
+@pytest.fixture
+def events(spark):
+    """Diagnoses, labs and drug orders of three members, made up for the test."""
+    time = "2012-03-04T05:06:07Z"
+    encounters = spark.createDataFrame([(f"E{i}", f"M{i}", time) for i in range(3)], "Encounter_ID string, Member_ID string, Encounter_DateTime string")
+    codes = spark.createDataFrame([("E0", "250.00"), ("E0", "250.00"), ("E1", "401.9"), ("E2", None)], "Encounter_ID string, code string")
+    labs = spark.createDataFrame([("M1", time, "Glucose", "80"), ("M2", time, "Glucose", "400")],
+                                 "Member_ID string, Date_Resulted string, Result_Name string, Numeric_Result string")
+    drugs = spark.createDataFrame([("M2", time, "Warfarin")], "Member_ID string, Order_Date string, Drug_Name string")
+    return lambda: (load_diagnoses(encounters, codes), load_labs(labs), load_medications(drugs))
+
+
+def test_codes_are_not_sorted_to_meet_their_encounters(spark, events):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of full size
+    try:
+        plan = plan_of(events()[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_event_times_are_read_without_rewriting_their_text(spark):
+    times = spark.createDataFrame([("2012-03-04T05:06:07+0530",), ("2012-03-04T05:06:07Z\n",), ("2012-03-04T05:06:07+19:00",)], "t string")
+    read = times.select(event_time("t").cast("long").alias("s"))
+    assert "regexp_replace" not in plan_of(read)
+    assert [r["s"] for r in read.collect()] == [1330817767, None, None]
