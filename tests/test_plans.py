@@ -5,7 +5,10 @@ import os
 import pytest
 
 from cohortspark.functions.parsing import event_time
-from cohortspark.plans import claims, graph, sequences
+from cohortspark.operators import cohort
+from cohortspark.operators.features import features_from_events
+from cohortspark.plans import claims, clustering, graph, sequences
+from cohortspark.session import cut_lineage
 from cohortspark.sources.claims import load_diagnoses, load_labs, load_medications
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow")
@@ -67,3 +70,11 @@ def test_event_times_are_read_without_rewriting_their_text(spark):
     read = times.select(event_time("t").cast("long").alias("s"))
     assert "regexp_replace" not in plan_of(read)
     assert [r["s"] for r in read.collect()] == [1330817767, None, None]
+
+
+def test_labels_of_clustered_members_need_no_encounters(events):
+    features = cut_lineage(features_from_events(*events()))
+    labels = clustering._labels(features, *events()[1:])
+    assert "Join" not in plan_of(labels)
+    want = cohort.phenotype_labels(cohort.patient_flags(*events()))
+    assert sorted(labels.collect()) == sorted(want.collect()) == [("M0", 1), ("M1", 2), ("M2", 3)]
